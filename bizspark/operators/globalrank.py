@@ -84,20 +84,36 @@ def ranked_values(df: DataFrame, value_col: str, ascending: bool = True,
         (F.col("_w_off") + F.col("_w_in")).alias("_w_before"))
 
 
-def percent_rank_global(df: DataFrame, value_col: str, out_col: str, ascending: bool = True,
+def percent_rank_values(df: DataFrame, value_col: str, out_col: str, ascending: bool = True,
                         nulls_last: bool | None = None, buckets: int | None = None) -> DataFrame:
-    """Add ``out_col`` = (rank - 1) / (n - 1) over all rows, 0 when n = 1.
+    """Table (value_col, out_col): the percent rank of every distinct value.
 
-    Equal to ``percent_rank() OVER (ORDER BY value_col)`` with ties sharing
-    the lowest rank, computed without collecting rows into one partition.
+    ``out_col`` = (rank - 1) / (n - 1) over all rows of ``df``, 0 when n = 1,
+    ties sharing the lowest rank.  One row per distinct value, so the caller
+    can join it back (null-safe) onto any table carrying the value.
     """
     ranked = ranked_values(df, value_col, ascending, nulls_last, None, buckets)
     n = df.select(F.count(F.lit(1)).alias("n")).scalar()
-    ranked = ranked.select(
+    return ranked.select(
         value_col,
         F.when(n > 1, F.col("_rows_before") / (n - 1)).otherwise(F.lit(0.0)).alias(out_col))
-    return df.join(ranked, df[value_col].eqNullSafe(ranked[value_col]), "left") \
-        .drop(ranked[value_col])
+
+
+def join_on_value(df: DataFrame, table: DataFrame, value_col: str) -> DataFrame:
+    """Attach a per-value table to ``df`` (null values match null)."""
+    return df.join(table, df[value_col].eqNullSafe(table[value_col]), "left") \
+        .drop(table[value_col])
+
+
+def percent_rank_global(df: DataFrame, value_col: str, out_col: str, ascending: bool = True,
+                        nulls_last: bool | None = None, buckets: int | None = None) -> DataFrame:
+    """Add ``out_col`` = (rank - 1) / (n - 1) over all rows, 0 when n = 1.
+
+    Equal to ``percent_rank() OVER (ORDER BY value_col)`` with ties sharing
+    the lowest rank, computed without collecting rows into one partition.
+    """
+    table = percent_rank_values(df, value_col, out_col, ascending, nulls_last, buckets)
+    return join_on_value(df, table, value_col)
 
 
 def cumulative_sum_global(df: DataFrame, value_col: str, weight_col: str, out_col: str,

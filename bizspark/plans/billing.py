@@ -73,15 +73,17 @@ def _monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count_distinct("customer_id").alias("num_customers"))
 
 
-# Windows without PARTITION BY below run over one row per calendar month.
-_MONTH_ORDER = Window.orderBy("year", "month")
+def _month_order():
+    """Calendar-month order; windows without PARTITION BY over it run over
+    one row per month."""
+    return Window.orderBy("year", "month")
 
 
 def billing_customers_index_to_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly utility-bill customers indexed to the first month."""
     m = _monthly_customers(spark, source_dir)
     first = F.first("num_customers").over(
-        _MONTH_ORDER.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        _month_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return m.withColumn("starting_point", first) \
         .withColumn("pct_from_starting_point",
                     F.col("num_customers").cast("double") / F.col("starting_point") - 1.0)
@@ -121,7 +123,7 @@ def billing_yoy_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers against the monthly row twelve rows earlier (own value when
     fewer rows precede), as the original report computes it."""
     m = _monthly_customers(spark, source_dir)
-    last = F.coalesce(F.lag("num_customers", 12).over(_MONTH_ORDER), F.col("num_customers"))
+    last = F.coalesce(F.lag("num_customers", 12).over(_month_order()), F.col("num_customers"))
     return m.withColumn("last_period", last) \
         .withColumn("yoy_ratio", ratio(F.col("num_customers"), F.col("last_period")))
 

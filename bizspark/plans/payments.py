@@ -346,3 +346,31 @@ SPEND_PERCENTILE_SQL = "WITH " + STATES_CTE + """
 SELECT customer_id, total_amount,
        percent_rank() OVER (ORDER BY total_amount DESC NULLS LAST) AS spend_rank
 FROM c"""
+
+
+# --------------------------------------------------------------------------
+# Batch-by-batch merge of the feed into a keyed table
+# --------------------------------------------------------------------------
+
+def feed_merge_job(spark: SparkSession, source_dir: str, table: str,
+                   commit_every: str = "year") -> DataFrame:
+    """Apply the feed as daily landings (batch id = calendar day of
+    loaded_at) to a keyed table, in loaded_at order, one table version per
+    ``commit_every`` period of batches ("day" gives one version per batch).
+    Batches already in the log are skipped, so re-running is a no-op."""
+    from bizspark.operators.merge import merge_batches, read_current
+    raw = feed(spark, source_dir).withColumn(
+        "_batch", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))
+    fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[commit_every]
+    periods = sorted(r[0] for r in raw.select(F.date_format(F.to_date("loaded_at"), fmt))
+                     .distinct().collect())
+    for p in periods:
+        part = raw.filter(F.date_format(F.to_date("loaded_at"), fmt) == p)
+        merge_batches(spark, table, part, "_batch", "transaction_id", "loaded_at")
+    return read_current(spark, table).select(*FEED_COLUMNS)
+
+
+def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed transaction table after upserting the feed batch by batch."""
+    return feed_merge_job(spark, source_dir,
+                          os.path.join(output_dir(spark), "feed_merge", new_run_id()))

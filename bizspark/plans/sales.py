@@ -496,3 +496,55 @@ SELECT customer_key, recency, frequency, monetary, r_score, f_score, m_score,
        {_SEGMENT_CASE} AS segment
 FROM (SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR)
                 || CAST(m_score AS VARCHAR) AS code FROM s)"""
+
+
+# --------------------------------------------------------------------------
+# Shopper dimension load
+# --------------------------------------------------------------------------
+
+SHOPPER_COLUMNS = ["customer_key", "prefix", "first_name", "last_name", "full_name",
+                   "birth_date", "marital_status", "gender", "email_address", "email_valid",
+                   "annual_income", "total_children", "education_level", "occupation",
+                   "home_owner", "created_at"]
+
+
+def clean_shoppers(df: DataFrame) -> DataFrame:
+    """Normalised e-mail (trimmed, lower case), full name and e-mail check."""
+    from bizspark.functions.tsql import strip_ws
+    email = F.lower(strip_ws(F.col("email_address")))
+    full = F.when(F.col("first_name").isNull(), F.col("last_name")) \
+        .otherwise(F.concat_ws(" ", F.col("first_name"), F.col("last_name")))
+    return df.withColumn("email_address", email).withColumn("full_name", full) \
+        .withColumn("email_valid", F.coalesce(F.col("email_address").rlike("^[^@]+@[^@]+$"),
+                                              F.lit(False))) \
+        .select(*SHOPPER_COLUMNS)
+
+
+def shoppers_clean_load_job(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Validated customer dimension: fails on a repeated customer_key, writes
+    the dimension and quarantines rows with an invalid e-mail."""
+    prepare(spark)
+    raw = read_table(spark, source_dir, "shoppers")
+    repeated = raw.groupBy("customer_key").count().filter(F.col("count") > 1).limit(1).count()
+    if repeated:
+        raise ValueError("shoppers: customer_key is not unique")
+    dim = sinks.write_table(clean_shoppers(raw), os.path.join(out_dir, "dim_shopper"))
+    sinks.write_table(dim.filter(~F.col("email_valid")),
+                      os.path.join(out_dir, "dim_shopper_quarantine"))
+    return dim
+
+
+def shoppers_clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with normalised e-mail and full name."""
+    return shoppers_clean_load_job(spark, source_dir, output_dir(spark))
+
+
+SHOPPERS_CLEAN_LOAD_SQL = """
+SELECT customer_key, prefix, first_name, last_name,
+       CASE WHEN first_name IS NULL THEN last_name ELSE first_name || ' ' || last_name END
+         AS full_name,
+       birth_date, marital_status, gender, lower(trim(email_address)) AS email_address,
+       coalesce(regexp_matches(lower(trim(email_address)), '^[^@]+@[^@]+$'), false)
+         AS email_valid,
+       annual_income, total_children, education_level, occupation, home_owner, created_at
+FROM shoppers"""

@@ -47,6 +47,53 @@ def test_knn_with_fewer_points_than_k(spark):
     assert got == {0: [1], 1: [0]}
 
 
+def _embedding_points(spark, folder):
+    from bizspark.plans import embeddings as E
+    rows, _ = E.matrix_rows(E.embeddings(spark, folder))
+    pts = rows.select("vec_id", "embedding", "label").collect()
+    ids = np.array([r[0] for r in pts])
+    x = np.array([r[1] for r in pts], dtype=np.float64)
+    return ids, x, {r[0]: r[2] for r in pts}
+
+
+def _brute_all(ids, x, k):
+    out = {}
+    for lo in range(0, len(x), 256):
+        d = ((x[lo:lo + 256, None, :] - x[None, :, :]) ** 2).sum(-1)
+        for a in range(d.shape[0]):
+            d[a, lo + a] = np.inf
+            out[ids[lo + a]] = list(ids[np.lexsort((ids, d[a]))[:k]])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_embedding_knn_exact_matches_brute_force(spark, folder):
+    from bizspark.plans.embeddings import embedding_knn_exact
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    ids, x, labels = _embedding_points(spark, path)
+    want = _brute_all(ids, x, 5)
+    got = {r["vec_id"]: r for r in embedding_knn_exact(spark, path).collect()}
+    assert set(got) == set(want)
+    for i, nb in want.items():
+        assert list(got[i]["neighbours"]) == nb
+        votes = [labels[j] for j in nb if labels[j] is not None]
+        best = min(set(votes), key=lambda v: (-votes.count(v), v)) if votes else None
+        assert got[i]["predicted"] == best
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_embedding_knn_approx_recall(spark, folder):
+    from bizspark.plans.embeddings import embedding_knn_approx
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    ids, x, _ = _embedding_points(spark, path)
+    want = _brute_all(ids, x, 5)
+    got = {r["vec_id"]: list(r["neighbours"]) for r in embedding_knn_approx(spark, path).collect()}
+    assert set(got) == set(want)
+    assert all(len(set(nb)) == 5 and i not in nb for i, nb in got.items())
+    recall = np.mean([len(set(got[i]) & set(want[i])) / 5 for i in want])
+    assert recall >= 0.9
+
+
 def test_majority_label_ties_and_nulls(spark):
     df = spark.createDataFrame([([1, 2, 2, 1, None],), ([None, None],), ([3, 3, 1],)],
                                "l array<int>")

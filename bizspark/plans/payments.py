@@ -29,31 +29,29 @@ def current_state_job(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
     """Keep the latest loaded version of every transaction and persist it.
 
     One aggregation keyed by transaction_id picks the latest row and, in the
-    same pass, counts raw rows and distinct versions per id, so the run's
-    replay count costs no extra shuffle.  Output is partitioned by the year
-    of transaction_time (null times land in the default partition).
+    same pass, counts raw rows per id, so the run's metrics cost no extra
+    shuffle (a distinct count of versions would add a second exchange keyed
+    by id and version; the feed audit splits replays from older versions).
+    Output is partitioned by the year of transaction_time (null times land
+    in the default partition).
     """
     raw = feed(spark, source_dir)
     payload = [c for c in FEED_COLUMNS if c != "transaction_id"]
     per_id = (raw.groupBy("transaction_id")
               .agg(F.max_by(F.struct(*payload), F.col("loaded_at")).alias("_v"),
-                   F.count(F.lit(1)).alias("_rows"),
-                   F.count_distinct("loaded_at").alias("_versions")))
-    cur = per_id.select("transaction_id", *[F.col("_v")[c].alias(c) for c in payload],
-                        "_rows", "_versions")
+                   F.count(F.lit(1)).alias("_rows")))
+    cur = per_id.select("transaction_id", *[F.col("_v")[c].alias(c) for c in payload], "_rows")
     cur, obs = sinks.observed(cur, "current_state",
-                              input_rows=F.sum("_rows"), output_rows=F.count(F.lit(1)),
-                              versions=F.sum("_versions"))
+                              input_rows=F.sum("_rows"), output_rows=F.count(F.lit(1)))
     path = os.path.join(out_dir, "payment_current_state")
-    out = cur.drop("_rows", "_versions").withColumn("txn_year", F.year("transaction_time"))
+    out = cur.drop("_rows").withColumn("txn_year", F.year("transaction_time"))
     written = sinks.write_table(out, path, partition_by=["txn_year"])
     m = obs.get
-    # Rows equal in (transaction_id, loaded_at) are copies, so everything
-    # beyond the distinct versions is a replay.
+    # Everything beyond one row per transaction is a replay or an older version.
     sinks.log_stage(spark, os.path.join(out_dir, "audit_log"), new_run_id(),
                     "payment_current_state", "load",
                     {"input_rows": m.get("input_rows"), "output_rows": m.get("output_rows"),
-                     "replayed_rows": (m.get("input_rows") or 0) - (m.get("versions") or 0)})
+                     "superseded_rows": (m.get("input_rows") or 0) - (m.get("output_rows") or 0)})
     return written.select(*FEED_COLUMNS)
 
 

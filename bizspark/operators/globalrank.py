@@ -129,30 +129,74 @@ def cumulative_sum_global(df: DataFrame, value_col: str, weight_col: str, out_co
         .drop(ranked[value_col])
 
 
+def _numeric_key(df: DataFrame, col: str) -> Column:
+    dtype = dict(df.dtypes)[col]
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(F.col(col).cast("timestamp"))
+    if dtype == "date":
+        return F.unix_date(F.col(col))
+    return F.col(col).cast("double")
+
+
+_MAX_SPLITS = 1024
+
+
 def ordinal_global(df: DataFrame, order_cols: Sequence[str], out_col: str = "ordinal",
                    buckets: int | None = None) -> DataFrame:
     """Add a 1-based position in the order of ``order_cols`` (ascending).
 
     The columns must identify rows (no two rows equal in all of them); the
-    first one must be numeric or a timestamp/date (it defines the buckets).
-    Shuffles: one by bucket; the per-bucket counts are a few thousand rows.
+    first one (and the second, if any) must be numeric or a timestamp/date.
+
+    Rows are range-bucketed on the first column; every quantile border value
+    gets a bucket of its own, so a value shared by many rows is isolated.
+    Such a bucket holds one value of the first column, so its rows are
+    ordered by the second column alone, and when it is much larger than the
+    target size it is split again by quantiles of the second column.  A
+    window per (bucket, split) numbers the rows, and offsets over the
+    per-(bucket, split) counts (bounded by the bucket and split caps) make
+    the numbers global.  Shuffles: one by (bucket, split), plus two small
+    aggregations for the bucket sizes and the split borders.
     """
+    spark = df.sparkSession
     first = order_cols[0]
     nb = _bucket_count(df, buckets)
-    key = F.col(first)
-    dtype = dict(df.dtypes)[first]
-    if dtype.startswith("timestamp"):
-        key = F.unix_micros(F.col(first).cast("timestamp"))
-    elif dtype == "date":
-        key = F.unix_date(F.col(first))
-    staged = df.withColumn("_key", key)
-    staged = _with_order_bucket(staged, F.col("_key"), True, False, nb)
-    w = Window.partitionBy("_ob").orderBy(*[F.col(c).asc() for c in order_cols])
+    fractions = [i / nb for i in range(1, nb)]
+    staged = df.withColumn("_key", _numeric_key(df, first))
+    borders = staged.select(F.array_sort(F.array_distinct(
+        F.percentile_approx("_key", fractions, 10000))).alias("b")).scalar()
+    staged = staged.withColumn("_borders", borders)
+    below = F.size(F.filter("_borders", lambda b: b < F.col("_key")))
+    on_border = F.exists("_borders", lambda b: b == F.col("_key")).cast("int")
+    staged = staged.withColumn("_ob", F.when(F.col("_key").isNull(), F.lit(-1))
+                               .otherwise(2 * below + on_border)).drop("_borders")
+    staged = staged.withColumn("_sb", F.lit(0))
+    if len(order_cols) > 1:
+        sizes = {r["_ob"]: r["n"] for r in staged.groupBy("_ob")
+                 .agg(F.count(F.lit(1)).alias("n")).collect()}
+        total = sum(sizes.values())
+        target = max(1, total // nb)
+        hot = {b: n for b, n in sizes.items() if b >= 0 and b % 2 == 1 and n > 2 * target}
+        if hot:
+            splits = min(_MAX_SPLITS, max(2, max(hot.values()) // target))
+            sub_fr = [i / splits for i in range(1, splits)]
+            second = _numeric_key(df, order_cols[1])
+            # One row per hot bucket (at most nb / 2, split borders capped):
+            # a bounded table, broadcast to the rows.
+            sub = staged.filter(F.col("_ob").isin(list(hot))).groupBy("_ob").agg(
+                F.array_sort(F.array_distinct(F.percentile_approx(second, sub_fr, 10000)))
+                .alias("_sub"))
+            staged = staged.drop("_sb").join(F.broadcast(sub), "_ob", "left")
+            n_below = F.size(F.filter("_sub", lambda b: b < second))
+            staged = staged.withColumn(
+                "_sb", F.when(F.col("_sub").isNull(), F.lit(0))
+                .when(second.isNull(), F.lit(-1)).otherwise(n_below)).drop("_sub")
+    w = Window.partitionBy("_ob", "_sb").orderBy(*[F.col(c).asc() for c in order_cols])
     staged = staged.withColumn("_rn", F.row_number().over(w))
-    totals = staged.groupBy("_ob").agg(F.count(F.lit(1)).alias("_bc"))
-    w_off = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    totals = staged.groupBy("_ob", "_sb").agg(F.count(F.lit(1)).alias("_bc"))
+    w_off = Window.orderBy("_ob", "_sb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0))) \
-        .select("_ob", "_off")
-    out = staged.join(F.broadcast(offsets), "_ob")
+        .select("_ob", "_sb", "_off")
+    out = staged.join(F.broadcast(offsets), ["_ob", "_sb"])
     return out.withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("long")) \
-        .drop("_key", "_ob", "_rn", "_off")
+        .drop("_key", "_ob", "_sb", "_rn", "_off")

@@ -128,6 +128,23 @@ def test_ordinal_global_is_a_permutation(spark):
     assert {r["id"]: r["o"] for r in got} == want
 
 
+def test_ordinal_global_splits_a_hot_value(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2020, 1, 1)
+    hot = base + dt.timedelta(seconds=17)
+    rows = [(i, hot if i % 3 == 0 else base + dt.timedelta(seconds=rnd.randint(0, 40)))
+            for i in range(900)]
+    rows += [(5000, None), (None, hot)]
+    df = spark.createDataFrame(rows, "id long, t timestamp")
+    got = ordinal_global(df, ["t", "id"], "o", buckets=8).collect()
+
+    def key(r):
+        return (r[1] is not None, r[1] or base, r[0] is not None, r[0] or 0)
+    want = [r[0] for r in sorted(rows, key=key)]
+    assert [r["id"] for r in sorted(got, key=lambda r: r["o"])] == want
+    assert sorted(r["o"] for r in got) == list(range(1, len(rows) + 1))
+
+
 def test_latest_version_absorbs_replays(spark):
     rows = [(1, 10, "pending"), (1, 20, "final"), (1, 20, "final"), (2, 5, "x"), (3, 7, None)]
     df = spark.createDataFrame(rows, "k int, v int, p string")

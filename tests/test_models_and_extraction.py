@@ -41,6 +41,19 @@ def test_knn_exact_matches_brute_force(spark, dim, n):
     assert got == _brute(x, ids, 4)
 
 
+def test_knn_exact_with_a_hot_cluster_split_into_blocks(spark, monkeypatch):
+    from bizspark.operators import knn as knn_module
+    monkeypatch.setattr(knn_module, "BLOCK", 16)
+    monkeypatch.setattr(knn_module, "QBLOCK", 16)
+    rnd = np.random.default_rng(11)
+    x = rnd.normal(size=(150, 3))
+    x[:50] = x[0]          # a third of the rows are one point: ties go to smaller ids
+    ids = list(range(150))
+    pts = _points(spark, x, ids)
+    got = {r["id"]: [e["nid"] for e in r["neighbours"]] for r in knn(pts, pts, 4, 3).collect()}
+    assert got == _brute(x, ids, 4)
+
+
 def test_knn_with_fewer_points_than_k(spark):
     pts = _points(spark, np.array([[0.0, 0.0], [1.0, 0.0]]))
     got = {r["id"]: [e["nid"] for e in r["neighbours"]] for r in knn(pts, pts, 5, 2).collect()}

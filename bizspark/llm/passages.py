@@ -120,7 +120,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str = "
                 yield pa.record_batch({"row": part.column("row"), "left": pa.array(texts, pa.string()),
                                        "removed": pa.array(removed, cut_type)})
 
-    cut = T.StructType().add("start", "int").add("end", "int").add("kept_in", "long")
-    schema = T.StructType([docs.schema["row"]]).add("left", "string").add("removed", T.ArrayType(cut))
+    cut = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+                        T.StructField("kept_in", T.LongType())])
+    schema = T.StructType([docs.schema["row"], T.StructField("left", T.StringType()),
+                           T.StructField("removed", T.ArrayType(cut))])
     cleaned = joined.select("row", "text", "repeated").mapInArrow(run, schema)
     return cleaned.select(*(F.col("left").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in names), "removed")

@@ -4,15 +4,17 @@ boundary chains.
 Archives are read in byte ranges by many tasks.  A task cannot know whether
 the record mark it finds starts a record or stands inside a page that quotes
 one, so it reports every candidate with the offset at which the next record
-would start.  Pointer jumping from the start of each file then keeps the
-candidates that the chain of records reaches; each round doubles the length
-of the jumps, so their number is the logarithm of a file's record count.
+would start; within its range it follows these offsets at once, up to the
+first record beyond.  Pointer jumping from the start of each file then keeps
+the candidates at which the chain of records enters a range; each round
+doubles the length of the jumps.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -98,6 +100,17 @@ def candidates(data: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
         at = data.find(MARK, at + 1)
 
 
+def exits(found: Iterable[tuple[int, int]], end: int) -> dict[int, int]:
+    """For each candidate of a range, the offset of the first record beyond
+    ``end`` on its chain.  A chain that breaks off is none and is left out."""
+    out: dict[int, int] = {}
+    for at, following in sorted(found, reverse=True):
+        beyond = following if following >= end else out.get(following)
+        if beyond is not None:
+            out[at] = beyond
+    return out
+
+
 def reachable(links: DataFrame) -> DataFrame:
     """Candidates that the chain from the start of each file reaches.
 
@@ -135,36 +148,35 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``refers_to``, ``digest``, ``payload_bytes`` and ``payload`` (responses
     only).  An archive without records, or an empty list, gives no rows."""
     archives = spark.read.parquet(f"{folder}/archives")
-    splits = archives.select("name", F.explode(F.sequence(F.lit(0), F.col("size"), F.lit(SPLIT_BYTES))).alias("start"))
+    splits = archives.select("name", "size", F.explode(
+        F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT_BYTES))).alias("start"))
+    n_splits = max(1, splits.count())
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start in rows(batches, "name", "start"):
+        for name, size, start in rows(batches, "name", "size", "start"):
             fs, path = open_fs(f"{folder}/{name}")
+            end = min(start + SPLIT_BYTES, size)
             with fs.open_input_file(path) as f:
                 f.seek(start)
-                found = list(candidates(f.read(SPLIT_BYTES + HEADER_BYTES), start, start + SPLIT_BYTES))
-            yield pa.record_batch([pa.array([name] * len(found), pa.string()),
-                                   *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))],
-                                  ["name", "at", "next"])
+                found = exits(candidates(f.read(end - start + HEADER_BYTES), start, end), end)
+            yield pa.record_batch([pa.array([name] * len(found), pa.string()), pa.array(found.keys(), pa.int64()),
+                                   pa.array(found.values(), pa.int64())], ["name", "at", "next"])
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened, f = None, None
-        part, held = [], 0
         schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
                              [c.split()[1]]) for c in _RECORD.split(", ")])
         for name, at, end in rows(batches, "name", "at", "next"):
-            if name != opened:
-                fs, path = open_fs(f"{folder}/{name}")
-                opened, f = name, fs.open_input_file(path)
-            f.seek(at)
-            part.append(_parse(f.read(end - at)))
-            held += end - at
-            if held > SPLIT_BYTES:
-                yield pa.RecordBatch.from_pylist(part, schema)
-                part, held = [], 0
-        if part:
-            yield pa.RecordBatch.from_pylist(part, schema)
-
-    links = splits.repartition(max(1, splits.count())).mapInArrow(scan, "name string, at long, next long")
-    return (reachable(links).repartition("name", F.floor(F.col("at") / SPLIT_BYTES))
-            .sortWithinPartitions("name", "at").select("name", "at", "next").mapInArrow(load, _RECORD))
+            fs, path = open_fs(f"{folder}/{name}")
+            with fs.open_input_file(path) as f:
+                f.seek(at)
+                data = f.read(end - at)
+            records, here = [], 0
+            while here < len(data):
+                (_, following), = islice(candidates(data[here:here + HEADER_BYTES], here, here + 1), 1)
+                records.append(_parse(data[here:following]))
+                here = following
+            for start in range(0, len(records), 256):
+                yield pa.RecordBatch.from_pylist(records[start:start + 256], schema)
+
+    links = splits.repartition(n_splits).mapInArrow(scan, "name string, at long, next long")
+    return reachable(links).repartition(n_splits).mapInArrow(load, _RECORD)

@@ -2,17 +2,12 @@
 
 ``percent_rank() OVER (ORDER BY x)`` or ``SUM(y) OVER (ORDER BY x)`` without a
 ``PARTITION BY`` makes Spark move every row into one task (``Exchange
-SinglePartition``).  Here the order is split into range buckets instead:
-
-1. collapse equal values first (``groupBy(value)``: count and weight sum), so
-   ties share a result (SQL RANGE semantics) and a hot value is one row;
-2. bucket borders are approximate quantiles of the values, computed by a
-   scalar subquery (a bounded array, never collected to Python);
-3. a window *partitioned by bucket* gives the prefix inside each bucket;
-4. per-bucket totals (at most a few thousand rows) give each bucket's offset.
-
-The answer is exact; only the balance of the buckets is approximate.
-Shuffles: one by value, one by bucket, plus the join back onto the input.
+SinglePartition``).  Here the rows are range-partitioned by all order columns
+and the result is checkpointed with each row's partition number; the totals
+of the partitions before it (one row for each partition) place every row in
+the whole order.  Equal values are collapsed first where ties share a result,
+so a hot value is one row.  Partitions follow the session's shuffle settings,
+and no value is converted, so 64-bit keys keep their order.
 """
 
 from __future__ import annotations
@@ -22,29 +17,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_BUCKETS = 4096
+from bizspark.session import ensure_checkpoint_dir
+
+_PART, _INDEX = "_part", "_index"
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return max(1, min(int(buckets), _MAX_BUCKETS))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, min(2 * n, _MAX_BUCKETS))
+def _ranged(df: DataFrame, order: Sequence[Column], buckets: int | None) -> DataFrame:
+    """``df`` in range partitions of ``order``, with each row's partition and
+    its position there from 0.
 
+    The row number that Spark gives holds the partition above bit 33.  The
+    checkpoint fixes both, whatever is computed again later."""
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = [buckets] if buckets else []
+    numbered = df.repartitionByRange(*parts, *order).sortWithinPartitions(*order) \
+        .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    return numbered.withColumn(_PART, F.shiftright("_id", 33)) \
+        .withColumn(_INDEX, F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_id")
 
-def _with_order_bucket(values: DataFrame, order_key: Column, ascending: bool,
-                       nulls_last: bool, buckets: int) -> DataFrame:
-    """Add ``_ob``: bucket number in the requested order (nulls in their own bucket)."""
-    fractions = [i / buckets for i in range(1, buckets)]
-    key = order_key.cast("double")
-    borders = values.select(
-        F.array_sort(F.array_distinct(F.percentile_approx(key, fractions, 10000))).alias("b"))
-    with_b = values.withColumn("_borders", borders.scalar())
-    nb = F.size("_borders")
-    rank_asc = F.size(F.filter("_borders", lambda b: b < key))
-    pos = rank_asc if ascending else nb - rank_asc
-    null_pos = (nb + 1) if nulls_last else F.lit(-1)
-    return with_b.withColumn("_ob", F.when(key.isNull(), null_pos).otherwise(pos)).drop("_borders")
+
+def _before(totals: DataFrame, *sums: str) -> DataFrame:
+    """Sums over the partitions before each; one row for each partition."""
+    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select(_PART, *(F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_off")
+                                              for c in sums)))
 
 
 def ranked_values(df: DataFrame, value_col: str, ascending: bool = True,
@@ -61,23 +57,15 @@ def ranked_values(df: DataFrame, value_col: str, ascending: bool = True,
     weight = F.col(weight_col) if weight_col else F.lit(0)
     vals = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"),
                                      F.sum(weight).alias("_wsum"))
-    nb = _bucket_count(df, buckets)
-    vals = _with_order_bucket(vals, F.col(value_col), ascending, nulls_last, nb)
-    order = F.col(value_col).asc() if ascending else F.col(value_col).desc()
-    w_in = (Window.partitionBy("_ob").orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    vals = (vals.withColumn("_c_in", F.coalesce(F.sum("_cnt").over(w_in), F.lit(0)))
-            .withColumn("_w_in", F.coalesce(F.sum(F.coalesce("_wsum", F.lit(0))).over(w_in),
-                                            F.lit(0))))
-    totals = vals.groupBy("_ob").agg(F.sum("_cnt").alias("_bc"),
-                                     F.sum(F.coalesce("_wsum", F.lit(0))).alias("_bw"))
-    # Offsets over the bucket totals: bounded by the bucket count, so the
-    # single-partition window here runs over a few thousand rows at most.
-    w_off = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (totals.withColumn("_c_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0)))
-               .withColumn("_w_off", F.coalesce(F.sum("_bw").over(w_off), F.lit(0)))
-               .select("_ob", "_c_off", "_w_off"))
-    out = vals.join(F.broadcast(offsets), "_ob")
+    vals = vals.withColumn("_w", F.coalesce("_wsum", F.lit(0)))
+    order = {(True, False): F.asc_nulls_first, (True, True): F.asc_nulls_last,
+             (False, False): F.desc_nulls_first, (False, True): F.desc_nulls_last}[ascending, nulls_last](value_col)
+    vals = _ranged(vals, [order], buckets)
+    w_in = Window.partitionBy(_PART).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, -1)
+    inside = vals.withColumn("_c_in", F.coalesce(F.sum("_cnt").over(w_in), F.lit(0))) \
+        .withColumn("_w_in", F.coalesce(F.sum("_w").over(w_in), F.lit(0)))
+    totals = vals.groupBy(_PART).agg(F.sum("_cnt").alias("_c"), F.sum("_w").alias("_w"))
+    out = inside.join(_before(totals, "_c", "_w"), _PART)
     return out.select(
         value_col, "_cnt", "_wsum",
         (F.col("_c_off") + F.col("_c_in")).alias("_rows_before"),
@@ -129,74 +117,15 @@ def cumulative_sum_global(df: DataFrame, value_col: str, weight_col: str, out_co
         .drop(ranked[value_col])
 
 
-def _numeric_key(df: DataFrame, col: str) -> Column:
-    dtype = dict(df.dtypes)[col]
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(F.col(col).cast("timestamp"))
-    if dtype == "date":
-        return F.unix_date(F.col(col))
-    return F.col(col).cast("double")
-
-
-_MAX_SPLITS = 1024
-
-
 def ordinal_global(df: DataFrame, order_cols: Sequence[str], out_col: str = "ordinal",
                    buckets: int | None = None) -> DataFrame:
-    """Add a 1-based position in the order of ``order_cols`` (ascending).
-
-    The columns must identify rows (no two rows equal in all of them); the
-    first one (and the second, if any) must be numeric or a timestamp/date.
-
-    Rows are range-bucketed on the first column; every quantile border value
-    gets a bucket of its own, so a value shared by many rows is isolated.
-    Such a bucket holds one value of the first column, so its rows are
-    ordered by the second column alone, and when it is much larger than the
-    target size it is split again by quantiles of the second column.  A
-    window per (bucket, split) numbers the rows, and offsets over the
-    per-(bucket, split) counts (bounded by the bucket and split caps) make
-    the numbers global.  Shuffles: one by (bucket, split), plus two small
-    aggregations for the bucket sizes and the split borders.
-    """
-    spark = df.sparkSession
-    first = order_cols[0]
-    nb = _bucket_count(df, buckets)
-    fractions = [i / nb for i in range(1, nb)]
-    staged = df.withColumn("_key", _numeric_key(df, first))
-    borders = staged.select(F.array_sort(F.array_distinct(
-        F.percentile_approx("_key", fractions, 10000))).alias("b")).scalar()
-    staged = staged.withColumn("_borders", borders)
-    below = F.size(F.filter("_borders", lambda b: b < F.col("_key")))
-    on_border = F.exists("_borders", lambda b: b == F.col("_key")).cast("int")
-    staged = staged.withColumn("_ob", F.when(F.col("_key").isNull(), F.lit(-1))
-                               .otherwise(2 * below + on_border)).drop("_borders")
-    staged = staged.withColumn("_sb", F.lit(0))
-    if len(order_cols) > 1:
-        sizes = {r["_ob"]: r["n"] for r in staged.groupBy("_ob")
-                 .agg(F.count(F.lit(1)).alias("n")).collect()}
-        total = sum(sizes.values())
-        target = max(1, total // nb)
-        hot = {b: n for b, n in sizes.items() if b >= 0 and b % 2 == 1 and n > 2 * target}
-        if hot:
-            splits = min(_MAX_SPLITS, max(2, max(hot.values()) // target))
-            sub_fr = [i / splits for i in range(1, splits)]
-            second = _numeric_key(df, order_cols[1])
-            # One row per hot bucket (at most nb / 2, split borders capped):
-            # a bounded table, broadcast to the rows.
-            sub = staged.filter(F.col("_ob").isin(list(hot))).groupBy("_ob").agg(
-                F.array_sort(F.array_distinct(F.percentile_approx(second, sub_fr, 10000)))
-                .alias("_sub"))
-            staged = staged.drop("_sb").join(F.broadcast(sub), "_ob", "left")
-            n_below = F.size(F.filter("_sub", lambda b: b < second))
-            staged = staged.withColumn(
-                "_sb", F.when(F.col("_sub").isNull(), F.lit(0))
-                .when(second.isNull(), F.lit(-1)).otherwise(n_below)).drop("_sub")
-    w = Window.partitionBy("_ob", "_sb").orderBy(*[F.col(c).asc() for c in order_cols])
-    staged = staged.withColumn("_rn", F.row_number().over(w))
-    totals = staged.groupBy("_ob", "_sb").agg(F.count(F.lit(1)).alias("_bc"))
-    w_off = Window.orderBy("_ob", "_sb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0))) \
-        .select("_ob", "_sb", "_off")
-    out = staged.join(F.broadcast(offsets), ["_ob", "_sb"])
-    return out.withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("long")) \
-        .drop("_key", "_ob", "_sb", "_rn", "_off")
+    """Add a 1-based position in the order of ``order_cols`` (ascending, nulls
+    first).
+
+    The columns may have any orderable type and must identify rows (no two
+    rows equal in all of them).  One shuffle moves the rows; partition sizes
+    come from the checkpointed result."""
+    ranged = _ranged(df, [F.asc(c) for c in order_cols], buckets)
+    totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    return ranged.join(_before(totals, "_n"), _PART) \
+        .withColumn(out_col, (F.col("_n_off") + F.col(_INDEX) + 1).cast("long")).drop(_PART, _INDEX, "_n_off")

@@ -3,7 +3,8 @@ format): the newest version of a key wins, and a batch applied twice
 changes nothing.
 
 The table is a series of versions ``<table>/version=<n>``; a log table
-``<table>/_batches`` records which batch ids each version applied.  A merge
+``<table>/_batches`` records, for the reader, which batch ids each version
+applied; it never decides what is merged.  A merge
 reads the current version, unions the batch, keeps the latest row per key
 (one aggregation keyed by the key, see :func:`latest_version`) and writes the
 next version; only then is the batch logged.  A failure before the log
@@ -18,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,13 @@ def _log_path(table: str) -> str:
 
 
 def _applied(spark: SparkSession, table: str) -> DataFrame | None:
+    """The log, or None for a table that was never written.  Any other read
+    error is raised: taking it for a new table would overwrite the old one."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(_log_path(table))
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -52,17 +58,16 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 
 def merge_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col: str,
                   key: str, version_col: str) -> list[str]:
-    """Upsert every batch of ``batches`` (rows tagged by ``batch_col``) that
-    the log does not list yet, in one new table version.  Returns the batch
-    ids applied (empty when all were applied before)."""
-    log = _applied(spark, table)
+    """Upsert all rows of ``batches`` (tagged by ``batch_col``) in one new
+    table version and log their batch ids, which are returned.
+
+    A batch may come again, whole, in part or with late rows: its known
+    versions change nothing and its new ones are merged.  An empty batch
+    writes no version."""
     ids = [r[0] for r in batches.select(F.col(batch_col).cast("string")).distinct().collect()]
-    if log is not None:
-        done = {r[0] for r in log.select("batch_id").collect()}
-        ids = [i for i in ids if i not in done]
     if not ids:
         return []
-    new_rows = batches.filter(F.col(batch_col).cast("string").isin(ids)).drop(batch_col)
+    new_rows = batches.drop(batch_col)
     cur_v = current_version(spark, table)
     if cur_v is None:
         merged = latest_version(new_rows, key, version_col)
@@ -74,6 +79,6 @@ def merge_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col
         nxt = cur_v + 1
     merged.write.mode("overwrite").parquet(os.path.join(table, f"version={nxt}"))
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(i, nxt, now) for i in sorted(ids)], LOG_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(i, nxt, now) for i in sorted(ids, key=str)], LOG_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(_log_path(table))
     return ids

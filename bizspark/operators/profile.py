@@ -144,13 +144,15 @@ def histograms(df: DataFrame, columns: Sequence[str], nbins: int = 10) -> DataFr
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair (pairwise complete rows), in
     long form; one aggregation computes all pairs.  The diagonal is 1 unless
-    the column has fewer than two values or no variance (then null)."""
+    the column has fewer than two values or no variance (then null); a pair is
+    null when either column has no variance over the rows they share."""
     aggs = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if i < j:
-                aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double"))
-                            .alias(f"c_{i}_{j}"))
+                x, y = F.col(a).cast("double"), F.col(b).cast("double")
+                spread = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
+                aggs.append(F.try_divide(F.covar_pop(x, y), spread).alias(f"c_{i}_{j}"))
         aggs.append(F.stddev_samp(F.col(a).cast("double")).alias(f"s_{i}"))
     row = df.agg(*aggs)
     entries = []

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizspark import sinks
-from bizspark.functions.tsql import ratio
+from bizspark.functions.tsql import ratio, strip_ws
 from bizspark.operators import profile
 from bizspark.session import new_run_id, output_dir, prepare
 from bizspark.sources.tables import read_table
@@ -31,7 +31,7 @@ def customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalise_gender(c: F.Column) -> F.Column:
-    g = F.lower(F.trim(c))
+    g = F.lower(strip_ws(c))
     return F.when(g == "male", "Male").when(g == "female", "Female")
 
 

@@ -355,7 +355,7 @@ def feed_merge_job(spark: SparkSession, source_dir: str, table: str,
     """Apply the feed as daily landings (batch id = calendar day of
     loaded_at) to a keyed table, in loaded_at order, one table version per
     ``commit_every`` period of batches ("day" gives one version per batch).
-    Batches already in the log are skipped, so re-running is a no-op."""
+    Re-running merges the same versions again and changes no row."""
     from bizspark.operators.merge import merge_batches, read_current
     raw = feed(spark, source_dir).withColumn(
         "_batch", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))

@@ -35,9 +35,15 @@ def raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_lines")
 
 
-def lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order lines, each (order_number, order_line_item) once."""
-    return dedupe_by_key(raw_lines(spark, source_dir), LINE_KEY)
+def lines(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Order lines (of one year), each (order_number, order_line_item) once.
+
+    Copies are equal in all columns, so the year is filtered first, where it
+    reaches the scan and keeps other years out of the shuffle."""
+    raw = raw_lines(spark, source_dir)
+    if year is not None:
+        raw = raw.filter(in_year(F.col("order_date"), year))
+    return dedupe_by_key(raw, LINE_KEY)
 
 
 def products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +107,7 @@ def top_k_per_group(df: DataFrame, group_col: str, order_col: str, k: int = 3) -
 
 def top3_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top three products by quantity in each category, 2016, ties kept."""
-    ls = lines(spark, source_dir).filter(in_year(F.col("order_date"), 2016)) \
+    ls = lines(spark, source_dir, 2016) \
         .join(product_categories(spark, source_dir), "product_key")
     g = ls.groupBy("category_name", "product_name") \
         .agg(F.sum("order_quantity").cast("long").alias("total_order_quantity"))
@@ -112,7 +118,7 @@ def top3_products_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top three products by quantity in each sales region, 2016, ties kept."""
     terr = read_table(spark, source_dir, "territories") \
         .select(F.col("sales_territory_key").alias("territory_key"), "region")
-    ls = lines(spark, source_dir).filter(in_year(F.col("order_date"), 2016)) \
+    ls = lines(spark, source_dir, 2016) \
         .join(products(spark, source_dir).select("product_key", "product_name"), "product_key") \
         .join(terr, "territory_key")
     g = ls.groupBy("region", "product_name") \
@@ -138,7 +144,7 @@ def pareto_profit_products(spark: SparkSession, source_dir: str, year: int = 201
     value) is a bucketed global running sum; the percentage is rounded to 2
     places before it is compared, so the product crossing the line is dropped.
     """
-    ls = lines(spark, source_dir).filter(in_year(F.col("order_date"), year)) \
+    ls = lines(spark, source_dir, year) \
         .join(product_categories(spark, source_dir), "product_key")
     g = ls.groupBy("product_name", "category_name").agg(
         F.sum(_qty() * (F.col("product_price") - F.col("product_cost"))).alias("_profit"))
@@ -156,7 +162,7 @@ CATEGORY_COLUMNS = ["Bikes", "Components", "Clothing", "Accessories"]
 
 def monthly_demand_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines per month of 2016, one count column per category."""
-    ls = lines(spark, source_dir).filter(in_year(F.col("order_date"), 2016)) \
+    ls = lines(spark, source_dir, 2016) \
         .join(product_categories(spark, source_dir).select("product_key", "category_name"),
               "product_key")
     return ls.groupBy(F.month("order_date").alias("month")).agg(

@@ -357,12 +357,27 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
         for d in order:
             merge_batches(spark, path, df.filter(F.col("_batch") == d), "_batch",
                           "transaction_id", "loaded_at")
-        assert merge_batches(spark, path, df, "_batch", "transaction_id", "loaded_at") == []
+        # All batches once more: known versions change nothing.
+        assert merge_batches(spark, path, df, "_batch", "transaction_id", "loaded_at") == days
         got = sorted(tuple(r) for r in read_current(spark, path).select(
             *[c.split()[0] for c in FEED_SCHEMA.split(", ")]).collect())
         assert got == want
 
 
+def test_merge_takes_a_second_file_of_a_logged_day(spark, scratch_dir):
+    from bizspark.operators.merge import merge_batches, read_current
+    path = os.path.join(scratch_dir, "late")
+    for rows in ([(1, 10, "d1"), (2, 10, "d1")], [(3, 10, "d1"), (1, 9, "d1"), (2, 11, "d1")]):
+        merge_batches(spark, path, spark.createDataFrame(rows, "id long, v long, b string"), "b", "id", "v")
+    assert sorted(map(tuple, read_current(spark, path).collect())) == [(1, 10), (2, 11), (3, 10)]
+
+
+def test_table_cells_with_omitted_end_tags():
+    from bizspark.sources.html import table_cells
+    html = "<table><tr><th>A<th>B<tr><td>1<td>2<tr><td>3<td>4</table>"
+    assert [c[-3] for c in table_cells(1, html)] == ["A", "B", "1", "2", "3", "4"]
+
+
 def test_streams_survive_restart(spark, scratch_dir):
     from bizspark.streaming import feed
     rows = _feed_rows()

@@ -211,3 +211,44 @@ def test_matrix_product_long_form(spark):
     t = {(r["i"], r["j"]): r["v"] for r in multiply_long(transpose_long(long(b)), long(a))
          .collect()}
     assert all(t[(i, j)] == (b.T @ a)[i, j] for i in range(2) for j in range(3))
+
+
+def test_ordinal_global_keeps_the_order_of_64_bit_ids(spark):
+    ids = [2 ** 60 + i for i in range(500)]
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "id long")
+    got = {r["id"]: r["o"] for r in ordinal_global(df, ["id"], "o", buckets=7).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(ids)}
+
+
+def test_percent_rank_is_zero_when_all_are_null_and_nulls_go_last(spark):
+    nulls = spark.createDataFrame([(1, None), (2, None)], "id int, v int")
+    got = percent_rank_global(nulls, "v", "r", ascending=False, nulls_last=True).collect()
+    assert [r["r"] for r in got] == [0.0, 0.0]
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    from bizspark.operators.profile import correlation_matrix
+    df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.5), (4.0, 5.0, 7.0), (9.0, 5.0, None)],
+                               "a double, b double, c double")
+    got = {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert got["a", "b"] is None and got["b", "b"] is None
+    assert got["a", "c"] == pytest.approx(df.dropna().corr("a", "c"))
+
+
+def test_gender_is_cleaned_of_all_white_space(spark):
+    from bizspark.plans.bank import normalise_gender
+    df = spark.createDataFrame([("Female\t",), (" male",), ("x",), (None,)], "g string")
+    assert [r[0] for r in df.select(normalise_gender(F.col("g"))).collect()] == ["Female", "Male", None, None]
+
+
+def test_a_single_vector_has_a_row_without_neighbours(spark, scratch_dir):
+    from bizspark.plans.embeddings import embedding_knn_exact
+    spark.createDataFrame([(1, [0.5, 1.0], 3)], "vec_id long, embedding array<float>, label int") \
+        .write.parquet(f"{scratch_dir}/embeddings.parquet")
+    assert [(r.vec_id, r.neighbours) for r in embedding_knn_exact(spark, scratch_dir).collect()] == [(1, [])]
+
+
+def test_year_filter_reaches_the_order_line_scan(spark, sf0001):
+    from bizspark.plans.sales import lines
+    plan = lines(spark, sf0001, 2016)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in plan

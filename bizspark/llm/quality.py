@@ -93,12 +93,15 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_w
                   / F.greatest("word_chars", F.lit(1))).otherwise(0.0)
     n_words = F.size("_words").cast("long")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
+    # A filter on the verdict must not copy all these rules into itself, which
+    # Spark avoids for columns that it may not evaluate twice.
+    once = F.monotonically_increasing_id() >= 0
     return docs.select(
         "doc_id", n_words.alias("n_words"), "word_chars",
         _count(F.col("_text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", failed.alias("base_failed"), lost.alias("lost_percent"),
-        (~failed & (lost <= max_lost_percent)).alias("kept"), "clean_text")
+        (~failed & (lost <= max_lost_percent) & once).alias("kept"), "clean_text")
 
 
 def keep_clean(docs: DataFrame, text_col: str = "text") -> DataFrame:

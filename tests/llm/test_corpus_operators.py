@@ -215,7 +215,10 @@ def test_quality_counts_and_verdicts(spark, docs):
     kept = {r.doc_id: r.kept for r in got}
     assert kept[900] and kept[903] and kept[105] and not (kept[902] or kept[904] or kept[0])
     assert next(r.clean_text for r in got if r.doc_id == 903) == more[3][1].split("\n")[0]
-    assert set(quality.keep_clean(docs).columns) == set(docs.columns)
+    clean = quality.keep_clean(docs)
+    assert clean.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in clean.collect()) == sorted(
+        r.doc_id or 0 for r in quality.judge(docs).collect() if r.kept)
 
 
 def test_repeated_passages_go_from_all_but_the_first(spark):

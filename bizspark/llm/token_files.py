@@ -9,7 +9,7 @@ of the shards before it.  Readers map the files into memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bizspark.llm.common import load_tokenizer, open_fs, rows, write_then_publish
 from bizspark.llm.words import WordCodes
@@ -25,6 +26,23 @@ from bizspark.llm.words import WordCodes
 NO_ID = -(1 << 63)
 
 
+def library_words(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[int]]]:
+    """Encodes lists of words in one call each: in a vocabulary that marks
+    word ends, the marked tokens tell the words' ids apart."""
+    ends = {i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")}
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        joined, = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        word: list[int] = []
+        for i in joined.ids:
+            word.append(i)
+            if i in ends:
+                yield word
+                word = []
+
+    return encode
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append ``end_id``, and write shards in
@@ -40,8 +58,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(vocabulary.value)
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        codes = WordCodes(tokenizer, lambda words: [
-            e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        codes = WordCodes(tokenizer, library_words(tokenizer))
         task = TaskContext.get()
         fs, base = open_fs(f"{folder}/shard-{task.partitionId():06d}")
         ids, lengths = [], []

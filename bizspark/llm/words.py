@@ -10,6 +10,7 @@ library's own normaliser and pre-tokeniser.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from struct import pack
 
 import numpy as np
 import regex
@@ -39,10 +40,16 @@ class WordCodes:
         self.special = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")" if specials else "(?!)")
 
     def _learn(self, words: Iterable[str]) -> None:
-        cut = {w: PRE_TOKEN.findall(w) for w in words}
-        new = list({p for pieces in cut.values() for p in pieces if p not in self.known})
+        cut, new = {}, set()
+        for word in words:
+            if word.isalpha():  # a single pre-token
+                new.add(word)
+            else:
+                cut[word] = PRE_TOKEN.findall(word)
+                new.update(p for p in cut[word] if p not in self.known)
+        new = list(new)
         for piece, ids in zip(new, self.encode_words(new)):
-            self.known[piece] = np.array(ids, "<i4").tobytes()
+            self.known[piece] = pack(f"<{len(ids)}i", *ids)
         for word, pieces in cut.items():
             self.known[word] = b"".join([self.known[p] for p in pieces])
 

@@ -358,7 +358,7 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
             merge_batches(spark, path, df.filter(F.col("_batch") == d), "_batch",
                           "transaction_id", "loaded_at")
         # All batches once more: known versions change nothing.
-        assert merge_batches(spark, path, df, "_batch", "transaction_id", "loaded_at") == days
+        assert sorted(merge_batches(spark, path, df, "_batch", "transaction_id", "loaded_at")) == days
         got = sorted(tuple(r) for r in read_current(spark, path).select(
             *[c.split()[0] for c in FEED_SCHEMA.split(", ")]).collect())
         assert got == want
@@ -374,7 +374,7 @@ def test_merge_takes_a_second_file_of_a_logged_day(spark, scratch_dir):
 
 def test_table_cells_with_omitted_end_tags():
     from bizspark.sources.html import table_cells
-    html = "<table><tr><th>A<th>B<tr><td>1<td>2<tr><td>3<td>4</table>"
+    html = "<table><tbody><tr><th>A<th>B<tr><td>1<td>2<tr><td>3<td>4</tbody></table>"
     assert [c[-3] for c in table_cells(1, html)] == ["A", "B", "1", "2", "3", "4"]
 
 

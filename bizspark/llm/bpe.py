@@ -9,7 +9,7 @@ can be merged.  A word of any length costs n log n steps.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from bizspark.llm.common import load_tokenizer, rows
-from bizspark.llm.words import WordCodes
+from bizspark.llm.common import rows
+from bizspark.llm.words import shared_codes
 
 _NO_MERGE = 1 << 62
 
@@ -92,6 +92,12 @@ class MergeTable:
         return [i for i in ids if i >= 0]
 
 
+def merged_words(vocabulary: str) -> Callable[[Iterable[str]], Iterator[list[int]]]:
+    """Encodes words by the merges of a vocabulary file's content."""
+    table = MergeTable(vocabulary)
+    return lambda words: map(table.encode_word, words)
+
+
 def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``token_ids`` of every whole text.
@@ -103,8 +109,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = MergeTable(vocabulary.value)
-        codes = WordCodes(load_tokenizer(vocabulary.value), lambda words: map(table.encode_word, words))
+        codes = shared_codes(vocabulary.value, merged_words)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

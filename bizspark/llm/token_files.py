@@ -17,18 +17,18 @@ from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bizspark.llm.common import load_tokenizer, open_fs, rows, write_then_publish
-from bizspark.llm.words import WordCodes
+from bizspark.llm.words import shared_codes
 
 #: Stands for a missing document id in the ``.docs`` files.
 NO_ID = -(1 << 63)
 
 
-def library_words(tokenizer: Tokenizer) -> Callable[[list[str]], Iterator[list[int]]]:
+def library_words(vocabulary: str) -> Callable[[list[str]], Iterator[list[int]]]:
     """Encodes lists of words in one call each: in a vocabulary that marks
     word ends, the marked tokens tell the words' ids apart."""
+    tokenizer = load_tokenizer(vocabulary)
     ends = {i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")}
 
     def encode(words: list[str]) -> Iterator[list[int]]:
@@ -56,9 +56,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     vocabulary = docs.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary.value)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        codes = WordCodes(tokenizer, library_words(tokenizer))
+        codes = shared_codes(vocabulary.value, library_words)
+        width = 2 if max(codes.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         task = TaskContext.get()
         fs, base = open_fs(f"{folder}/shard-{task.partitionId():06d}")
         ids, lengths = [], []

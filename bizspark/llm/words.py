@@ -1,7 +1,7 @@
 """Exact token ids of texts, word by word, with a bounded memory of words.
 
 Corpora repeat words: a text is cut at white space and only words that the
-task has not met are tokenised.  That is exact for a vocabulary that drops
+worker has not met are tokenised.  That is exact for a vocabulary that drops
 white space and for characters whose case, composition and class do not
 depend on neighbours or on Unicode versions; other texts are cut by the
 library's own normaliser and pre-tokeniser.
@@ -10,19 +10,22 @@ library's own normaliser and pre-tokeniser.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from bizspark.llm.common import load_tokenizer
+
 #: Letters up to Latin Extended-B, general punctuation and currency signs,
 #: without the control characters that separate words for Python alone.
 PLAIN = "\\x00-\\x1b\\x20-\\u024f\\u2010-\\u2027\\u2030-\\u205e\\u20a0-\\u20bf"
 _OTHER = regex.compile(f"[^{PLAIN}]")
 #: How the vocabulary cuts words into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Words a task remembers before it starts afresh; results do not depend on it.
+#: Words a Python worker remembers before it starts afresh; results do not depend on it.
 REMEMBERED = 600_000
 
 
@@ -74,3 +77,10 @@ class WordCodes:
                 self._learn(unknown)
             out.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(out)
+
+
+@lru_cache(maxsize=1)
+def shared_codes(vocabulary: str, encoder: Callable[[str], Callable]) -> WordCodes:
+    """The codes of a vocabulary file's content.  Tasks that a Python worker
+    runs in turn share them, so that each word is tokenised about once."""
+    return WordCodes(load_tokenizer(vocabulary), encoder(vocabulary))

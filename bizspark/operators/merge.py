@@ -2,14 +2,14 @@
 format): the newest version of a key wins, and a batch applied twice
 changes nothing.
 
-The table is a series of versions ``<table>/version=<n>``; a log table
+The table is a series of versions, each in a folder of its own; a log table
 ``<table>/_batches`` records, for the reader, which batch ids each version
 applied; it never decides what is merged.  A merge
 reads the current version, unions the batch, keeps the latest row per key
 (one aggregation keyed by the key, see :func:`latest_version`) and writes the
 next version; only then is the batch logged.  A failure before the log
-append leaves an unreferenced version that the next merge overwrites, so a
-retried merge is safe.  Because "largest version column wins" is
+append leaves a folder that the log never names, so a retried merge is
+safe.  Because "largest version column wins" is
 associative and commutative, batches may be merged one by one, several at a
 time, or out of order with the same final table.
 """
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizspark.operators.versions import latest_version
+from bizspark.session import new_run_id
 
-LOG_SCHEMA = "batch_id string, version bigint, applied_at timestamp"
+LOG_SCHEMA = "batch_id string, version bigint, folder string, applied_at timestamp"
 
 
 def _log_path(table: str) -> str:
@@ -43,17 +44,16 @@ def _applied(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, table: str) -> int | None:
+def _newest(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """Number and folder of the newest logged version."""
     log = _applied(spark, table)
-    if log is None:
-        return None
-    v = log.agg(F.max("version")).first()[0]
-    return None if v is None else int(v)
+    row = None if log is None else log.agg(F.max(F.struct("version", "folder"))).first()[0]
+    return None if row is None else (row["version"], row["folder"])
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    v = current_version(spark, table)
-    return None if v is None else spark.read.parquet(os.path.join(table, f"version={v}"))
+    newest = _newest(spark, table)
+    return None if newest is None else spark.read.parquet(os.path.join(table, newest[1]))
 
 
 def merge_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col: str,
@@ -67,18 +67,13 @@ def merge_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col
     ids = [r[0] for r in batches.select(F.col(batch_col).cast("string")).distinct().collect()]
     if not ids:
         return []
-    new_rows = batches.drop(batch_col)
-    cur_v = current_version(spark, table)
-    if cur_v is None:
-        merged = latest_version(new_rows, key, version_col)
-        nxt = 0
-    else:
-        current = spark.read.parquet(os.path.join(table, f"version={cur_v}"))
-        merged = latest_version(current.unionByName(new_rows.select(*current.columns)), key,
-                                version_col)
-        nxt = cur_v + 1
-    merged.write.mode("overwrite").parquet(os.path.join(table, f"version={nxt}"))
+    rows, newest = batches.drop(batch_col), _newest(spark, table)
+    if newest is not None:
+        rows = spark.read.parquet(os.path.join(table, newest[1])).unionByName(rows)
+    version = 0 if newest is None else newest[0] + 1
+    folder = f"version-{version}-{new_run_id()}"
+    latest_version(rows, key, version_col).write.parquet(os.path.join(table, folder))
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(i, nxt, now) for i in sorted(ids, key=str)], LOG_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(i, version, folder, now) for i in sorted(ids, key=str)], LOG_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(_log_path(table))
     return ids

@@ -13,7 +13,7 @@ from bizspark import sinks
 from bizspark.functions.tsql import ratio, strip_ws
 from bizspark.operators import profile
 from bizspark.session import new_run_id, output_dir, prepare
-from bizspark.sources.tables import read_table
+from bizspark.sources.tables import BANK_CUSTOMERS, read_table
 
 NUMERIC = ["customer_id", "credit_score", "age", "tenure", "balance", "products_number",
            "credit_card", "active_member", "estimated_salary", "churn"]
@@ -43,6 +43,26 @@ def validity(df: DataFrame) -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
+#: CSV in which every text survives: quotes are doubled, blanks and line breaks
+#: kept.  A null is written as nothing, an empty text as two quotes.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_customer_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers from CSV files, with the declared types."""
+    # No text equals a new id, so only missing fields are read as null.
+    return spark.read.schema(BANK_CUSTOMERS).options(
+        **CSV_FORMAT, multiLine=True, nullValue=new_run_id(), mode="FAILFAST").csv(folder)
+
+
+def bank_customers_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table written as CSV files and loaded from them."""
+    folder = sinks.new_version(os.path.join(output_dir(spark), "bank_customers_csv"))
+    customers(spark, source_dir).write.options(**CSV_FORMAT).csv(folder)
+    return read_customer_csv(spark, folder)
+
+
 LOAD_COLUMNS = ["customer_id", "credit_score", "country", "gender", "age", "tenure", "balance",
                 "products_number", "credit_card", "active_member", "estimated_salary", "churn",
                 "valid"]

@@ -29,9 +29,8 @@ def current_state_job(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
     """Keep the latest loaded version of every transaction and persist it.
 
     One aggregation keyed by transaction_id picks the latest row and, in the
-    same pass, counts raw rows per id, so the run's metrics cost no extra
-    shuffle (a distinct count of versions would add a second exchange keyed
-    by id and version; the feed audit splits replays from older versions).
+    same pass, counts the raw rows and the versions of each id (replays are
+    the rows beyond one a version), so the run's metrics cost no extra shuffle.
     Output is partitioned by the year of transaction_time (null times land
     in the default partition).
     """
@@ -39,19 +38,17 @@ def current_state_job(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
     payload = [c for c in FEED_COLUMNS if c != "transaction_id"]
     per_id = (raw.groupBy("transaction_id")
               .agg(F.max_by(F.struct(*payload), F.col("loaded_at")).alias("_v"),
-                   F.count(F.lit(1)).alias("_rows")))
-    cur = per_id.select("transaction_id", *[F.col("_v")[c].alias(c) for c in payload], "_rows")
+                   F.count(F.lit(1)).alias("_rows"),
+                   F.size(F.collect_set("loaded_at")).alias("_versions")))
+    cur = per_id.select("transaction_id", *[F.col("_v")[c].alias(c) for c in payload], "_rows", "_versions")
     cur, obs = sinks.observed(cur, "current_state",
-                              input_rows=F.sum("_rows"), output_rows=F.count(F.lit(1)))
+                              input_rows=F.sum("_rows"), output_rows=F.count(F.lit(1)),
+                              replayed_rows=F.sum(F.col("_rows") - F.col("_versions")))
     path = os.path.join(out_dir, "payment_current_state")
-    out = cur.drop("_rows").withColumn("txn_year", F.year("transaction_time"))
+    out = cur.drop("_rows", "_versions").withColumn("txn_year", F.year("transaction_time"))
     written = sinks.write_table(out, path, partition_by=["txn_year"])
-    m = obs.get
-    # Everything beyond one row per transaction is a replay or an older version.
     sinks.log_stage(spark, os.path.join(out_dir, "audit_log"), new_run_id(),
-                    "payment_current_state", "load",
-                    {"input_rows": m.get("input_rows"), "output_rows": m.get("output_rows"),
-                     "superseded_rows": (m.get("input_rows") or 0) - (m.get("output_rows") or 0)})
+                    "payment_current_state", "load", obs.get)
     return written.select(*FEED_COLUMNS)
 
 
@@ -372,3 +369,42 @@ def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed transaction table after upserting the feed batch by batch."""
     return feed_merge_job(spark, source_dir,
                           os.path.join(output_dir(spark), "feed_merge", new_run_id()))
+
+
+# --------------------------------------------------------------------------
+# Growth accounting
+# --------------------------------------------------------------------------
+
+def wallet_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, retained, returned and lost paying customers of every month."""
+    active = successful(spark, source_dir, ["customer_id", "transaction_time"]).select(
+        "customer_id", F.trunc("transaction_time", "month").alias("month")).distinct()
+    before = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    counts = active.withColumn("before", before).groupBy("month").agg(
+        F.count("*").alias("active"), F.count_if(F.col("before").isNull()).alias("new_customers"),
+        F.count_if(F.col("before") == F.add_months("month", -1)).alias("retained"))
+    months = counts.agg(F.min("month").alias("a"), F.max("month").alias("b")).filter("a is not null").select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    every = months.join(counts, "month", "left").na.fill(0)
+    # One row a month: small enough for a window without partitions.
+    last = F.lag("active", 1, 0).over(Window.orderBy("month"))
+    return every.select("month", "active", "new_customers", "retained",
+                        (F.col("active") - F.col("new_customers") - F.col("retained")).alias("returned"),
+                        (last - F.col("retained")).alias("lost"))
+
+
+GROWTH_ACCOUNTING_SQL = "WITH " + STATES_CTE + """
+, a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_time) AS DATE) AS month
+        FROM st WHERE status_id = 1 AND transaction_time IS NOT NULL),
+m AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM a),
+c AS (SELECT m.month,
+             (SELECT count(*) FROM a WHERE a.month = m.month) AS active,
+             (SELECT count(*) FROM (SELECT min(month) AS f FROM a GROUP BY customer_id) WHERE f = m.month)
+               AS new_customers,
+             (SELECT count(*) FROM a JOIN a AS b USING (customer_id)
+              WHERE a.month = m.month AND b.month = m.month - INTERVAL 1 MONTH) AS retained,
+             (SELECT count(*) FROM a WHERE a.month = m.month - INTERVAL 1 MONTH) AS before
+      FROM m)
+SELECT month, active, new_customers, retained, active - new_customers - retained AS returned,
+       before - retained AS lost
+FROM c"""

@@ -554,3 +554,64 @@ SELECT customer_key, prefix, first_name, last_name,
          AS email_valid,
        annual_income, total_children, education_level, occupation, home_owner, created_at
 FROM shoppers"""
+
+
+# --------------------------------------------------------------------------
+# Enriched sales lines and monthly revenue
+# --------------------------------------------------------------------------
+
+def sales_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with product, category, region, revenue, cost and profit,
+    written as a table by order year.  Lines with unknown keys stay."""
+    sub = read_table(spark, source_dir, "product_subcategories")
+    cat = read_table(spark, source_dir, "product_categories")
+    territory = read_table(spark, source_dir, "territories").withColumnRenamed("sales_territory_key", "territory_key")
+    joined = lines(spark, source_dir).join(products(spark, source_dir), "product_key", "left") \
+        .join(sub, "product_subcategory_key", "left").join(cat, "product_category_key", "left") \
+        .join(territory, "territory_key", "left")
+    revenue, cost = _qty() * F.col("product_price"), _qty() * F.col("product_cost")
+    mart = joined.select(
+        "order_number", "order_line_item", "order_date", F.year("order_date").alias("order_year"), "customer_key",
+        "product_key", "product_name", "subcategory_name", "category_name", "region", "country", "order_quantity",
+        *[x.cast("decimal(38,4)").alias(name)
+          for name, x in [("revenue", revenue), ("cost", cost), ("profit", revenue - cost)]])
+    return sinks.write_table(mart, os.path.join(output_dir(spark), "sales_mart"), ["order_year"]).select(*mart.columns)
+
+
+SALES_MART_SQL = """
+SELECT order_number, order_line_item, order_date, CAST(year(order_date) AS INTEGER) AS order_year, customer_key,
+       l.product_key, regexp_replace(product_name, '[\\s\\p{Z}]+$', '') AS product_name, subcategory_name,
+       category_name, region, country, order_quantity,
+       CAST(order_quantity * product_price AS DECIMAL(38,4)) AS revenue,
+       CAST(order_quantity * product_cost AS DECIMAL(38,4)) AS cost,
+       CAST(order_quantity * (product_price - product_cost) AS DECIMAL(38,4)) AS profit
+FROM (SELECT DISTINCT * FROM order_lines) AS l LEFT JOIN products AS p ON l.product_key = p.product_key
+LEFT JOIN product_subcategories USING (product_subcategory_key)
+LEFT JOIN product_categories USING (product_category_key)
+LEFT JOIN territories ON territory_key = sales_territory_key"""
+
+
+def shopper_monthly_revenue_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue against the first month and the same month last year."""
+    prices = read_table(spark, source_dir, "products").select("product_key", "product_price")
+    months = lines(spark, source_dir).join(prices, "product_key").groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.sum(_qty() * F.col("product_price")).cast("decimal(38,4)").alias("revenue"))
+    start = months.agg(F.min_by("revenue", F.struct("year", "month"))).scalar()
+    last = months.select((F.col("year") + 1).alias("year"), "month", F.col("revenue").alias("last_period"))
+    double = lambda name: F.col(name).cast("double")
+    return months.withColumn("starting_point", start).join(last, ["year", "month"], "left").select(
+        "year", "month", "revenue", "starting_point",
+        (F.try_divide(double("revenue"), double("starting_point")) - 1).alias("pct_from_starting_point"),
+        "last_period", F.try_divide(double("revenue"), double("last_period")).alias("yoy_ratio"))
+
+
+REVENUE_INDEX_SQL = """
+WITH m AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+                  CAST(sum(order_quantity * product_price) AS DECIMAL(38,4)) AS revenue
+           FROM (SELECT DISTINCT * FROM order_lines) JOIN products USING (product_key) GROUP BY 1, 2),
+s AS (SELECT *, first_value(revenue) OVER (ORDER BY year, month) AS starting_point FROM m)
+SELECT s.year, s.month, s.revenue, starting_point,
+       s.revenue::DOUBLE / nullif(starting_point::DOUBLE, 0) - 1 AS pct_from_starting_point,
+       b.revenue AS last_period, s.revenue::DOUBLE / nullif(b.revenue::DOUBLE, 0) AS yoy_ratio
+FROM s LEFT JOIN m AS b ON b.year = s.year - 1 AND b.month = s.month"""

@@ -1,8 +1,8 @@
-"""Writing results: tables by path, CSV copies, append-only audit logs.
+"""Writing results: versioned tables, CSV copies, append-only audit logs.
 
-Tables are parquet folders under an output folder passed in by the caller.
-Every writer returns the written table read back, so downstream steps start
-from the stored data (lineage is cut and the work is not repeated).
+A table is a folder of versions.  Every run writes a version of its own, so
+results that an earlier run returned stay readable; :func:`read_newest` finds
+the current one.
 """
 
 from __future__ import annotations
@@ -11,24 +11,49 @@ import datetime as _dt
 import os
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizspark.session import new_run_id
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Replace (or append to) the parquet table at ``path`` and read it back."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
 
+def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [s.getPath() for s in fs.globStatus(path) or []]
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV copy with a header line (one folder of part files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_matches(spark, path))
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version of a table; names sort by time."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return os.path.join(path, f"{now:%Y%m%dT%H%M%S%f}-{new_run_id()}")
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new version of the table at ``path`` and read it back, so that
+    later steps start from the stored rows."""
+    version = new_version(path)
+    df.write.partitionBy(*partition_by).parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that was written to its end."""
+    done = _matches(spark, os.path.join(path, "*", "_SUCCESS"))
+    return spark.read.parquet(max(p.getParent().toString() for p in done))
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """CSV copy with a header line, as a new version; returns its folder."""
+    version = new_version(path)
+    df.write.option("header", True).csv(version)
+    return version
 
 
 AUDIT_SCHEMA = T.StructType([
@@ -55,11 +80,3 @@ def observed(df: DataFrame, name: str, **aggs) -> tuple[DataFrame, object]:
     from pyspark.sql import Observation
     obs = Observation(name)
     return df.observe(obs, *[a.alias(k) for k, a in aggs.items()]), obs
-
-
-def table_dir(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts)
-
-
-def count_rows(df: DataFrame) -> F.Column:
-    return F.count(F.lit(1))

@@ -1,259 +1,147 @@
 """Structured Streaming jobs over the wallet transaction feed.
 
-Files of the feed arrive over time, in any order of ``loaded_at``.  Three
-jobs keep derived tables exact under late and corrected rows and survive
-restarts:
-
-* ``stream_current_state``: latest version per transaction.  A streaming
-  aggregation (``max_by`` per transaction_id, update mode) holds the state
-  in Spark's checkpointed state store; each micro-batch's changed keys are
-  upserted into the keyed table by rewriting only the hash buckets they
-  touch.
-* ``stream_daily_success``: per-day totals of successful transactions.  In
-  every micro-batch the changed versions are joined with the versions they
-  replace (read from the keyed table's touched buckets) and turned into
-  signed contributions (retract the old version, add the new); day rows are
-  recomputed from the contribution log for the days a batch touched.
-* ``stream_first_purchase``: newly acquired customers per day, from the
-  same contributions keyed by (customer, day).
-
-Exactly-once: the state store and the source offsets are checkpointed; a
-micro-batch replayed after a failure writes its contributions to the same
-``epoch`` partition (overwritten, so nothing is applied twice), and every
-derived table partition is recomputed from the contribution log rather than
-updated in place.  No watermark is used: versions may arrive months late, and
-dropping them would change results; state is one small row per key (use the
-RocksDB state store provider for large key counts).
+Files of the feed arrive over time, in any order of ``loaded_at``.  The jobs
+append what arrives and let the newest version win when the table is read:
+
+* ``stream_current_state`` appends every micro-batch, reduced to one version
+  per transaction, to the table of versions.
+* ``stream_daily_success`` also appends new totals of the days that a
+  micro-batch touched.
+* ``stream_first_purchase`` also appends the first purchase of the customers
+  that a micro-batch touched.
+
+A job may stop at any point.  Spark then repeats the last micro-batch, which
+appends versions that the table already holds, and totals that are derived
+from the versions alone; neither changes what readers see.  Nothing is ever
+rewritten, so no stop can lose rows.  No watermark is used: versions may
+arrive months late and still count.
 """
 
 from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from bizspark.operators.versions import latest_version
 from bizspark.plans.payment_base import FEED_COLUMNS
+from bizspark.sinks import path_exists
 from bizspark.sources.tables import PAYMENT_TRANSACTIONS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BUCKETS = 16
 
-
-def stream_source(path: str) -> str:
-    """File-stream sources read folders or globs; a single landed file is
-    turned into a glob matching only itself."""
-    if os.path.isfile(path):
-        head, name = os.path.split(path)
-        return os.path.join(head, name[:-1] + "[" + name[-1] + "]")
+def stream_source(spark: SparkSession, path: str) -> str:
+    """File streams read folders or globs; a single landed file is turned
+    into a glob that matches only itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if fs.exists(target) and fs.getFileStatus(target).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def run_stream(changes: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool) -> StreamingQuery:
+    """Start a stream; with ``available_now``, run it to the end of the input."""
+    writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.trigger(processingTime="1 minute").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def stream_current_state(spark: SparkSession, feed_path: str, table_path: str, checkpoint: str,
+                         max_files: int | None = None, available_now: bool = True,
+                         then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Maintain the table of versions; ``then(batch, epoch)`` runs after each
+    micro-batch has been appended."""
     reader = spark.readStream.schema(PAYMENT_TRANSACTIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_source(path))
 
+    def append(batch: DataFrame, epoch: int) -> None:
+        latest_version(batch, "transaction_id", "loaded_at").write.mode("append").parquet(table_path)
+        if then is not None:
+            then(batch, epoch)
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-    spark = df.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    return run_stream(reader.parquet(stream_source(spark, feed_path)), append, checkpoint, available_now)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest version of every transaction."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], PAYMENT_TRANSACTIONS)
+    versions = spark.read.schema(PAYMENT_TRANSACTIONS).parquet(table_path)
+    return latest_version(versions, "transaction_id", "loaded_at").select(*FEED_COLUMNS)
 
 
-def _run(query, trigger_once: bool):
-    if trigger_once:
-        query.awaitTermination()
-    return query
+def _purchases(spark: SparkSession, table_path: str) -> DataFrame:
+    """Successful transactions with a time, as they stand now."""
+    return read_current_state(spark, table_path).filter(
+        (F.col("status_id") == 1) & F.col("transaction_time").isNotNull()) \
+        .withColumn("day", F.to_date("transaction_time"))
 
 
-# --------------------------------------------------------------------------
-# Current state per transaction, and the contributions of its changes
-# --------------------------------------------------------------------------
-
-CONTRIB_COLUMNS = ["transaction_id", "customer_id", "day", "first_time", "sign", "amount"]
-
-
-def _ok(prefix: str = "") -> F.Column:
-    return (F.col(prefix + "status_id") == 1) & F.col(prefix + "transaction_time").isNotNull()
-
-
-def _contributions(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Signed contributions of the versions that changed in a batch: the
-    previous version (if it was successful) is retracted and the new one (if
-    successful) added.  A version not newer than the stored one is no change."""
-    n = new.select(*[F.col(c).alias("n_" + c) for c in FEED_COLUMNS])
-    if old is None:
-        j = n
-        for c in FEED_COLUMNS:
-            j = j.withColumn("o_" + c, F.lit(None).cast(dict(new.dtypes)[c]))
-    else:
-        o = old.select(*[F.col(c).alias("o_" + c) for c in FEED_COLUMNS])
-        j = n.join(o, F.col("n_transaction_id") == F.col("o_transaction_id"), "left")
-    j = j.filter(F.col("o_loaded_at").isNull() | (F.col("n_loaded_at") > F.col("o_loaded_at")))
-
-    def side(prefix: str, sign: int) -> DataFrame:
-        return j.filter(_ok(prefix)).select(
-            F.col("n_transaction_id").alias("transaction_id"),
-            F.col(prefix + "customer_id").alias("customer_id"),
-            F.to_date(F.col(prefix + "transaction_time")).alias("day"),
-            F.col(prefix + "transaction_time").alias("first_time"),
-            F.lit(sign).alias("sign"), F.col(prefix + "charged_amount").alias("amount"))
-    return side("o_", -1).unionByName(side("n_", 1))
-
-
-def stream_current_state(spark: SparkSession, feed_path: str, table_path: str,
-                         checkpoint: str, max_files: int | None = None,
-                         available_now: bool = True, on_changes=None):
-    """Start (and with ``available_now`` run to the end of the input) the
-    upsert stream; returns the StreamingQuery.
-
-    ``on_changes(contributions, epoch)`` is called for every micro-batch
-    before the keyed table is updated, with the signed contributions of the
-    transactions whose version changed.
-    """
-    payload = [c for c in FEED_COLUMNS if c != "transaction_id"]
-    state = read_feed_stream(spark, feed_path, max_files).groupBy("transaction_id").agg(
-        F.max_by(F.struct(*payload), F.col("loaded_at")).alias("_v"))
-    changed = state.select("transaction_id", *[F.col("_v")[c].alias(c) for c in payload])
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        sp = batch.sparkSession
-        b = batch.withColumn("_bucket", F.pmod(F.xxhash64("transaction_id"), F.lit(BUCKETS))) \
-            .checkpoint(eager=True)
-        touched = [r[0] for r in b.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        old = None
-        if _exists(sp, table_path):
-            old = sp.read.parquet(table_path).filter(F.col("_bucket").isin(touched)) \
-                .checkpoint(eager=True)
-        if on_changes is not None:
-            keyed = old.join(b.select("transaction_id"), "transaction_id", "left_semi") \
-                if old is not None else None
-            on_changes(_contributions(b, keyed), epoch)
-        if old is not None:
-            merged = latest_version(old.unionByName(b), "transaction_id", "loaded_at",
-                                    columns=[*FEED_COLUMNS, "_bucket"])
-        else:
-            merged = b
-        # Materialised before the partitions it was read from are replaced.
-        _overwrite_partitions(merged.checkpoint(eager=True), table_path, ["_bucket"])
-
-    q = changed.writeStream.outputMode("update").foreachBatch(upsert) \
-        .option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return _run(q.start(), available_now)
-
-
-def _log_epoch(batch: DataFrame, log_path: str, epoch: int, part: str) -> list:
-    """Write the batch's contributions under epoch=<epoch> (replays overwrite
-    their own files) and return the touched values of ``part``."""
-    b = batch.withColumn("epoch", F.lit(epoch).cast("long")).checkpoint(eager=True)
-    touched = [r[0] for r in b.select(part).distinct().collect()]
-    if touched:
-        _overwrite_partitions(b, log_path, [part, "epoch"])
-    return touched
-
-
-DAY_SCHEMA = "day date, num_trans bigint, num_customers bigint, total_amount bigint"
-
-
-def day_rows(log: DataFrame) -> DataFrame:
-    """Day totals from signed contributions (net per transaction)."""
-    per_t = log.groupBy("day", "transaction_id", "customer_id").agg(
-        F.sum("sign").alias("_n"),
-        F.sum(F.col("sign") * F.col("amount")).alias("_amt"),
-        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))).alias("_amt_n"))
-    live = per_t.filter(F.col("_n") > 0)
-    return live.groupBy("day").agg(
-        F.count(F.lit(1)).alias("num_trans"),
-        F.count_distinct("customer_id").alias("num_customers"),
-        F.when(F.sum("_amt_n") > 0, F.sum("_amt")).cast("long").alias("total_amount"))
+def _append_changed(batch: DataFrame, epoch: int, table_path: str, key: str, totals: DataFrame,
+                    path: str) -> None:
+    """Append the totals of every ``key`` that a version of the batch's
+    transactions names, old versions included; without purchases left, the
+    totals are null."""
+    versions = batch.sparkSession.read.schema(PAYMENT_TRANSACTIONS).parquet(table_path)
+    touched = versions.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi") \
+        .withColumn("day", F.to_date("transaction_time")).select(key).filter(F.col(key).isNotNull()).distinct()
+    touched.join(totals, key, "left").withColumn("epoch", F.lit(epoch).cast("long")) \
+        .write.mode("append").parquet(path)
+
+
+def day_totals(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("day").agg(
+        F.count("*").alias("num_trans"), F.count_distinct("customer_id").alias("num_customers"),
+        F.sum("charged_amount").alias("total_amount"))
 
 
 def stream_daily_success(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
-                         max_files: int | None = None, available_now: bool = True):
-    """Day totals of successful transactions, maintained from the feed stream."""
-    log_path = os.path.join(out_dir, "contributions_by_day")
-    day_path = os.path.join(out_dir, "daily_success")
-
-    def apply(contrib: DataFrame, epoch: int) -> None:
-        sp = contrib.sparkSession
-        c = contrib.withColumn("_m", F.date_format("day", "yyyy-MM"))
-        months = _log_epoch(c, log_path, epoch, "_m")
-        if not months:
-            return
-        # Whole months are recomputed from the log and replaced, so a day
-        # whose transactions were all retracted disappears with its month.
-        log = sp.read.parquet(log_path).filter(F.col("_m").isin(months))
-        rows = day_rows(log).withColumn("_m", F.date_format("day", "yyyy-MM"))
-        touched = sp.createDataFrame([(m,) for m in months], "_m string")
-        empty = touched.join(rows.select("_m").distinct(), "_m", "left_anti").select(
-            F.lit(None).cast("date").alias("day"), F.lit(0).cast("long").alias("num_trans"),
-            F.lit(0).cast("long").alias("num_customers"),
-            F.lit(None).cast("long").alias("total_amount"), "_m")
-        _overwrite_partitions(rows.unionByName(empty).checkpoint(eager=True), day_path, ["_m"])
-
-    return stream_current_state(spark, feed_path, os.path.join(out_dir, "current_state"),
-                                checkpoint, max_files, available_now, on_changes=apply)
+                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Day totals of successful transactions, maintained from the feed."""
+    table = os.path.join(out_dir, "current_state")
+
+    def update_days(batch: DataFrame, epoch: int) -> None:
+        _append_changed(batch, epoch, table, "day", day_totals(_purchases(batch.sparkSession, table)),
+                        os.path.join(out_dir, "daily_success"))
+
+    return stream_current_state(spark, feed_path, table, checkpoint, max_files, available_now, update_days)
 
 
 def stream_first_purchase(spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str,
-                          max_files: int | None = None, available_now: bool = True):
-    """Customers' first successful purchase, maintained from the feed stream."""
-    log_path = os.path.join(out_dir, "contributions_by_customer")
-    first_path = os.path.join(out_dir, "customer_first_purchase")
-
-    def apply(contrib: DataFrame, epoch: int) -> None:
-        sp = contrib.sparkSession
-        b = contrib.withColumn("_cb", F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)))
-        touched = _log_epoch(b, log_path, epoch, "_cb")
-        if not touched:
-            return
-        log = sp.read.parquet(log_path).filter(F.col("_cb").isin(touched))
-        per_t = log.groupBy("_cb", "customer_id", "transaction_id", "first_time") \
-            .agg(F.sum("sign").alias("_n")).filter(F.col("_n") > 0)
-        first = per_t.groupBy("_cb", "customer_id").agg(F.min("first_time").alias("first_time"))
-        first = first.withColumn("day", F.to_date("first_time")).checkpoint(eager=True)
-        _overwrite_partitions(first, first_path, ["_cb"])
-
-    return stream_current_state(spark, feed_path, os.path.join(out_dir, "current_state"),
-                                checkpoint, max_files, available_now, on_changes=apply)
+                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Customers' first successful purchase, maintained from the feed."""
+    table = os.path.join(out_dir, "current_state")
 
+    def update_customers(batch: DataFrame, epoch: int) -> None:
+        first = _purchases(batch.sparkSession, table).groupBy("customer_id").agg(F.min("day").alias("day"))
+        _append_changed(batch, epoch, table, "customer_id", first,
+                        os.path.join(out_dir, "customer_first_purchase"))
 
-def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*FEED_COLUMNS)
+    return stream_current_state(spark, feed_path, table, checkpoint, max_files, available_now, update_customers)
 
 
 def read_daily_success(spark: SparkSession, out_dir: str) -> DataFrame:
     path = os.path.join(out_dir, "daily_success")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], DAY_SCHEMA)
-    return spark.read.parquet(path).select("day", "num_trans", "num_customers", "total_amount") \
-        .filter(F.col("num_trans") > 0)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "day date, num_trans bigint, num_customers bigint, total_amount bigint")
+    return latest_version(spark.read.parquet(path), "day", "epoch").drop("epoch").filter("num_trans > 0")
 
 
 def read_new_customers(spark: SparkSession, out_dir: str) -> DataFrame:
     path = os.path.join(out_dir, "customer_first_purchase")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "day date, new_customers bigint")
-    return spark.read.parquet(path).groupBy("day") \
-        .agg(F.count(F.lit(1)).alias("new_customers"))
+    return latest_version(spark.read.parquet(path), "customer_id", "epoch").filter("day is not null") \
+        .groupBy("day").agg(F.count("*").alias("new_customers"))

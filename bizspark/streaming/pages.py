@@ -1,25 +1,27 @@
 """Streaming extraction of listing cards from crawled pages.
 
-A streaming aggregation keeps, per (site, url), the good fetch with the
-largest (fetched_at, page_id).  Each micro-batch receives the urls whose
-current page changed (update mode), extracts their cards in Spark tasks and
-replaces those urls' cards in the card table: only the hash buckets of the
-touched urls are rewritten, and a replayed batch writes the same rows.
+Each micro-batch is reduced to the newest good fetch per url; its cards are
+extracted in Spark tasks and appended as one row per fetch.  Readers take the
+newest fetch of every url, so a newer page replaces all cards of an older
+one, also when it has none, and a repeated micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bizspark.functions.tsql import strip_ws
+from bizspark.operators.versions import latest_version
+from bizspark.session import ensure_checkpoint_dir
+from bizspark.sinks import path_exists
 from bizspark.sources.html import extract_cards
 from bizspark.sources.tables import CRAWLED_PAGES
-from bizspark.streaming.feed import BUCKETS, _exists, _overwrite_partitions, stream_source
+from bizspark.streaming.feed import run_stream, stream_source
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,49 +47,33 @@ def cards_of(pages: DataFrame) -> DataFrame:
     return out
 
 
-def stream_listing_cards(spark: SparkSession, pages_path: str, table_path: str,
-                         checkpoint: str, max_files: int | None = None,
-                         available_now: bool = True):
+def stream_listing_cards(spark: SparkSession, pages_path: str, table_path: str, checkpoint: str,
+                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Maintain the table of fetches and their cards."""
+    ensure_checkpoint_dir(spark)
     reader = spark.readStream.schema(CRAWLED_PAGES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    pages = reader.parquet(stream_source(pages_path)).filter(
+    pages = reader.parquet(stream_source(spark, pages_path)).filter(
         F.col("site").isin(list(LISTING_NAME_SPECS)) & (F.col("http_status") == 200) &
         F.col("html").isNotNull())
-    current = pages.groupBy("site", "url").agg(
-        F.max_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("_p"))
-    changed = current.select("site", "url", F.col("_p.page_id").alias("page_id"),
-                             F.col("_p.html").alias("html"))
 
-    def replace(batch: DataFrame, epoch: int) -> None:
-        sp = batch.sparkSession
-        b = batch.withColumn("_ub", F.pmod(F.xxhash64("site", "url"), F.lit(BUCKETS)))
-        b = b.checkpoint(eager=True)
-        touched = [r[0] for r in b.select("_ub").distinct().collect()]
-        if not touched:
-            return
-        new_cards = cards_of(b).withColumn("_ub", F.pmod(F.xxhash64("site", "url"),
-                                                         F.lit(BUCKETS)))
-        if _exists(sp, table_path):
-            old = sp.read.parquet(table_path).filter(F.col("_ub").isin(touched)) \
-                .join(b.select("site", "url"), ["site", "url"], "left_anti")
-            merged = old.select(*CARD_COLUMNS, "_ub").unionByName(
-                new_cards.select(*CARD_COLUMNS, "_ub"))
-        else:
-            merged = new_cards.select(*CARD_COLUMNS, "_ub")
-        _overwrite_partitions(merged.checkpoint(eager=True), table_path, ["_ub"])
+    def append(batch: DataFrame, epoch: int) -> None:
+        fetches = latest_version(batch.withColumn("fetch", F.struct("fetched_at", "page_id")),
+                                 ["site", "url"], "fetch").checkpoint()
+        cards = cards_of(fetches).groupBy("site", "url").agg(
+            F.collect_list(F.struct("card_no", "product_name")).alias("cards"))
+        fetches.select("site", "url", "fetch").join(cards, ["site", "url"], "left") \
+            .write.mode("append").parquet(table_path)
 
-    q = changed.writeStream.outputMode("update").foreachBatch(replace) \
-        .option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    query = q.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return run_stream(pages, append, checkpoint, available_now)
 
 
 def read_listing_cards(spark: SparkSession, table_path: str) -> DataFrame:
-    if not _exists(spark, table_path):
+    """Cards of the newest fetch of every url."""
+    if not path_exists(spark, table_path):
         return spark.createDataFrame(
             [], "site string, url string, card_no int, page_id bigint, product_name string")
-    return spark.read.parquet(table_path).select(*CARD_COLUMNS)
+    current = latest_version(spark.read.parquet(table_path), ["site", "url"], "fetch")
+    return current.select("site", "url", F.col("fetch.page_id").alias("page_id"), F.inline("cards")) \
+        .select(*CARD_COLUMNS)

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["payment_transactions", "payment_scenarios", "order_lines", "product_returns",
           "products", "product_subcategories", "product_categories", "territories", "shoppers",
-          "bank_customers", "crawled_pages", "exchange_rates", "embeddings", "cities"]
+          "bank_customers", "crawled_pages", "exchange_rates", "embeddings", "cities", "events", "order_items"]
 
 
 def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:

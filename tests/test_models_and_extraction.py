@@ -405,3 +405,99 @@ def test_streams_survive_restart(spark, scratch_dir):
     got = sorted(tuple(r) for r in feed.read_new_customers(spark, firsts).collect())
     # Transaction 4 has no time and never counts; customer 11 first paid on 2 January.
     assert got == [(dt.date(2019, 1, 2), 1), (dt.date(2019, 1, 5), 1)]
+
+
+def test_stream_stopped_between_its_writes(spark, scratch_dir, monkeypatch):
+    """The job fails after the versions of a micro-batch are stored, and starts again."""
+    import datetime as dt
+    from bizspark.streaming import feed
+    src, out, ck = (os.path.join(scratch_dir, x) for x in ("feed", "days", "ck"))
+    _write_feed_files(spark, src, _feed_rows(), [[4, 0], [5, 1, 2], [3, 6, 7]])
+    src, whole, calls = os.path.join(src, "part*", "*.parquet"), feed._append_changed, []
+
+    def stop_once(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        whole(*args)
+
+    monkeypatch.setattr(feed, "_append_changed", stop_once)
+    with pytest.raises(Exception):
+        feed.stream_daily_success(spark, src, out, ck, max_files=1)
+    feed.stream_daily_success(spark, src, out, ck, max_files=1)
+    assert sorted(map(tuple, feed.read_daily_success(spark, out).collect())) == [
+        (dt.date(2019, 1, 2), 1, 1, 30), (dt.date(2019, 1, 5), 2, 2, 100)]
+
+
+def test_a_newer_page_without_cards_removes_the_old_cards(spark, scratch_dir):
+    import datetime as dt
+    from bizspark.sources.tables import CRAWLED_PAGES
+    from bizspark.streaming import pages
+    src, table, ck = (os.path.join(scratch_dir, x) for x in ("pages", "cards", "ck"))
+    card = '<a class="product-item"><p class="card-name"> Book </p></a>'
+    for page_id, html in [(1, card * 2), (2, "<p>Sold out</p>")]:
+        spark.createDataFrame([(page_id, "bookshop", "u", dt.datetime(2024, 1, page_id), 200, html)],
+                              CRAWLED_PAGES).write.mode("append").parquet(src)
+        pages.stream_listing_cards(spark, src, table, ck)
+        rows = [tuple(r) for r in pages.read_listing_cards(spark, table).orderBy("card_no").collect()]
+        assert rows == ([("bookshop", "u", 0, 1, "Book"), ("bookshop", "u", 1, 1, "Book")] if page_id == 1 else [])
+
+
+def test_results_of_an_earlier_run_stay_readable(spark, scratch_dir):
+    from bizspark import sinks
+    first = sinks.write_table(spark.range(3), scratch_dir)
+    sinks.write_table(spark.range(5), scratch_dir)
+    assert (first.count(), sinks.read_newest(spark, scratch_dir).count()) == (3, 5)
+
+
+def test_customer_csv_round_trip(spark, scratch_dir):
+    from bizspark.plans import bank
+    from bizspark.sources.tables import BANK_CUSTOMERS
+    # Made-up texts that CSV readers tend to change.
+    texts = [None, "", " a ", 'say "hi", you', "back\\slash\\", "two\nlines", "cr\r\nlf", '"', "\\N", "#x", "\t"]
+    rows = [(i, 1, text, "Male", 30, 1, 0.1 + 0.2, 1, 1, 1, 1e-7, 0) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, BANK_CUSTOMERS).write.parquet(os.path.join(scratch_dir, "bank_customers.parquet"))
+    got = bank.bank_customers_csv_load(spark, scratch_dir).orderBy("customer_id").collect()
+    assert [tuple(r) for r in got] == rows
+
+
+def test_report_of_worked_counts():
+    from bizspark.plans.churn import report_rows
+    rows = report_rows("m", tp=2, fp=1, tn=5, fn=2)
+    assert rows[1] == ("m", "1", 2 / 3, 0.5, pytest.approx(4 / 7), 4)
+    assert rows[3][3] == pytest.approx(0.7) and rows[3][5] == 10
+    assert report_rows("m", tp=0, fp=0, tn=3, fn=1)[1] == ("m", "1", 0.0, 0.0, 0.0, 1)
+
+
+def _auc(spark, scores):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="churn").evaluate(scores)
+
+
+def test_support_vectors_rank_churners(spark, sf001):
+    from bizspark.plans import churn
+    scores = churn.churn_svc_rbf(spark, sf001).checkpoint()
+    assert _auc(spark, scores) >= 0.7
+    assert scores.selectExpr("avg(int(prediction = churn))").first()[0] >= 0.6
+
+
+def test_saved_pipeline_scores_every_customer(spark, sf001):
+    from bizspark.plans import bank, churn
+    scores = churn.churn_saved_model_scoring(spark, sf001).checkpoint()
+    raw = bank.customers(spark, sf001)
+    assert scores.count() == raw.count()
+    known = raw.filter("balance is not null and gender in ('Male', 'Female')").count()
+    assert scores.filter("probability is not null").count() == known
+    assert _auc(spark, scores.filter("split = 'test' and probability is not null")) >= 0.7
+
+
+def test_reshaped_vector(spark, scratch_dir):
+    from bizspark.plans import embeddings
+    from bizspark.sources.tables import EMBEDDINGS
+    rows = [(1, [float(i) for i in range(8)], 0), (2, [1.0, 2.0, None, 4.0], 0), (3, [1.0], 0), (4, [], 0)]
+    spark.createDataFrame(rows, EMBEDDINGS).write.parquet(os.path.join(scratch_dir, "embeddings.parquet"))
+    got = {r[0]: tuple(r)[1:] for r in embeddings.embedding_reshape_stack(spark, scratch_dir).collect()}
+    a, b = [0, 1, 2, 3], [4, 5, 6, 7]
+    assert got[1] == ([a, b], [[0, 4], [1, 5], [2, 6], [3, 7]], [a, [4, 5, 6, 1]], [a, b, a, b], [a + a, b + b])
+    assert got[2][0] == [[1, 2, None, 4]] and got[2][2] is None
+    assert got[3] == got[4] == (None,) * 5

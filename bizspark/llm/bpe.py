@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from bizspark.llm.common import rows
-from bizspark.llm.words import shared_codes
+from bizspark.llm.common import load_tokenizer, rows
+from bizspark.llm.words import WordCodes
 
 _NO_MERGE = 1 << 62
 
@@ -109,7 +109,9 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = shared_codes(vocabulary.value, merged_words)
+        # Encoding and decoding run in Python workers side by side: words are
+        # forgotten after each task, so that not all of them hold many.
+        codes = WordCodes(load_tokenizer(vocabulary.value), merged_words(vocabulary.value))
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

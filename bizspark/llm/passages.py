@@ -1,16 +1,23 @@
 """Repeated passages, removed from all documents but the first.
 
-Lines are cut into sentences and normalised; their digests are grouped over
-the whole corpus.  Of equal sentences the one in the smallest document id
-stays.  A later one goes if it stands in a run of repeated sentences that is
-long enough, so that stock phrases and chance repeats stay.  What is removed
-is told by its offsets in the original text.
+A passage is repeated if an earlier document, or an earlier place of the same
+one, holds the same ``min_words`` words in a row, whatever sentences or lines
+they stand in.  Windows of that many words are found in two steps:
+
+* Every window is named by the smallest hash of the short word groups in it.
+  Windows in a row with one name form a stretch, whose borders depend on the
+  words alone, so that copies of a passage have equal stretches inside.
+* Stretches of one name and one text need no closer look.  Where texts differ,
+  as at the borders of a passage, the windows are compared one by one.
+
+What is removed is told by its offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,65 +28,130 @@ from pyspark.sql import types as T
 
 from bizspark.llm.common import rows, settle
 
-#: A sentence of a line, with the white space before it.
-SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
-#: Shorter sentences are not compared; they go with the run around them.
-MIN_SENTENCE_WORDS = 3
+_WORD = re.compile(r"\S+")
+_BASE = 0x9E3779B97F4A7C15
+_PLACE = "doc_id long, mark long, at int, size int, high long, low long"
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2^64."""
+    series = lambda x: np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, x, np.uint64)))
+    return series(_BASE), series(pow(_BASE, -1, 1 << 64))
+
+
+class Windows:
+    """The windows of ``size`` words of a text, in lower case and with single
+    spaces; ``names`` has the name of each, and is empty for shorter texts."""
+
+    def __init__(self, text: str, size: int) -> None:
+        self.size, self.text = size, " ".join([*text.lower().split(), ""]).encode("utf-8", "replace")
+        data = np.frombuffer(self.text, np.uint8)
+        self.ends = np.flatnonzero(data == 32)
+        self.starts = np.append(0, self.ends + 1)[:-1]
+        self.names = np.zeros(0, np.int64)
+        if len(self.ends) < size:
+            return
+        power, inverse = _powers(1 << max(16, len(data).bit_length()))
+        total = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:len(data)]))
+        group = max(1, size // 3)
+        first = self.starts[:len(self.starts) - group + 1]
+        least = (total[self.ends[group - 1:]] - total[first]) * inverse[first]
+        least = (least ^ (least >> np.uint64(32))) * np.uint64(_BASE)
+        least ^= least >> np.uint64(29)
+        width, wanted = 1, size - group + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        self.names = least.view(np.int64)
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """First window of each stretch, and its number of windows."""
+        if not len(self.names):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        first = np.append(0, np.flatnonzero(self.names[1:] != self.names[:-1]) + 1)
+        return first, np.diff(np.append(first, len(self.names)))
+
+    def digests(self, first: np.ndarray, count: np.ndarray | int) -> list[bytes]:
+        """128-bit digests of the words of ``count`` windows from each ``first``."""
+        begins, stops = self.starts[first].tolist(), self.ends[first + count + self.size - 2].tolist()
+        return [xxhash.xxh3_128_digest(self.text[a:b]) for a, b in zip(begins, stops)]
+
+
+def _table(part: pa.RecordBatch, found: list[tuple[np.ndarray, np.ndarray, list[bytes]]]) -> dict[str, pa.Array]:
+    """Places and digests found in each row of ``part``, as columns."""
+    of_doc = pa.array(np.repeat(np.arange(len(found)), [len(at) for at, _, _ in found]))
+    halves = np.frombuffer(b"".join(d for _, _, digests in found for d in digests), "<i8").reshape(-1, 2)
+    whole = lambda i: pa.array(np.concatenate([x[i] for x in found]).astype(np.int32))
+    return {"doc_id": part.column("doc_id").take(of_doc), "mark": part.column("mark").take(of_doc),
+            "at": whole(0), "size": whole(1), "high": pa.array(halves[:, 0]), "low": pa.array(halves[:, 1])}
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            yield batch.slice(start, 256)
+
+
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row for each stretch: its document (``doc_id`` and ``mark``, the hash
+    of its text), first window, number of windows, digest and name."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            found, names = [], []
+            for text, in rows([part], "text"):
+                windows = Windows(text or "", min_words)
+                first, count = windows.stretches()
+                found.append((first, count, windows.digests(first, count)))
+                names.append(windows.names[first])
+            yield pa.record_batch(_table(part, found) | {"name": pa.array(np.concatenate(names))})
 
-def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and normalised words of the sentences that are compared."""
-    for found in SENTENCE.finditer(text):
-        words = found[0].lower().split()
-        if len(words) >= MIN_SENTENCE_WORDS:
-            yield found.start(), found.end(), words
+    return docs.select("doc_id", "mark", "text").mapInArrow(run, f"{_PLACE}, name long")
 
 
-def _digests(docs: DataFrame) -> DataFrame:
-    """One row for each compared sentence: its document (``doc_id`` and
-    ``mark``, the hash of its text), number, and 128-bit digest."""
+def _single_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row for each window of the stretches that begin at ``unclear``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                hashed, counts = [], []
-                for text, in rows([part], "text"):
-                    found = [xxhash.xxh3_128_digest(" ".join(w).encode("utf-8", "replace"))
-                             for _, _, w in sentences(text or "")]
-                    hashed += found
-                    counts.append(len(found))
-                halves = np.frombuffer(b"".join(hashed), "<i8").reshape(-1, 2)
-                of_doc = pa.array(np.repeat(np.arange(part.num_rows), counts))
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id").take(of_doc), "mark": part.column("mark").take(of_doc),
-                    "k": pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in counts])),
-                    "high": pa.array(halves[:, 0]), "low": pa.array(halves[:, 1])})
-
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(
-        run, "doc_id long, mark long, k int, high long, low long")
-
-
-def cut_runs(text: str, repeated: dict[int, int | None], min_words: int
-             ) -> tuple[str, list[tuple[int, int, int | None]]]:
-    """Remove the runs of repeated sentences that have ``min_words`` words.
-
-    ``repeated`` maps a sentence's number to the document that keeps it.
-    Returns the text left and (start, end, keeping document) of each cut."""
-    cuts, run, words = [], None, 0
-    for k, (start, end, found) in enumerate([*sentences(text), (0, 0, [])]):
-        if found and k in repeated:
-            run = (run[0], end, run[2]) if run else (start, end, repeated[k])
-            words += len(found)
-            continue
-        if run and words >= min_words:
-            cuts.append(run)
-        run, words = None, 0
-    left, at = [], 0
-    for start, end, _ in cuts:
-        left.append(text[at:start])
-        at = end
-    return "".join([*left, text[at:]]), cuts
+        for part in _slices(batches):
+            found = []
+            for text, unclear in rows([part], "text", "unclear"):
+                windows = Windows(text, min_words)
+                first, count = windows.stretches()
+                chosen = np.isin(first, unclear)
+                at = np.flatnonzero(np.repeat(chosen, count))
+                found.append((at, np.ones(len(at)), windows.digests(at, 1)))
+            yield pa.record_batch(_table(part, found))
+
+    return docs.select("doc_id", "mark", "text", "unclear").mapInArrow(run, _PLACE)
+
+
+def cut_windows(text: str, repeated: Iterable[tuple[int, int, int | None]], min_words: int
+                ) -> tuple[str, list[tuple[int, int, int | None]]]:
+    """Remove the words of repeated windows.
+
+    ``repeated`` has the first window, the number of windows and the document
+    that keeps them.  Returns the text left and (start, end, keeping document)
+    of each cut; white space before a cut goes with it, line breaks stay."""
+    runs: list[list] = []
+    for at, size, kept_in in sorted(repeated, key=lambda r: r[:2]):
+        end = at + size + min_words - 1
+        if runs and at <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([at, end, kept_in])
+    words = [found.span() for found in _WORD.finditer(text)]
+    cuts, left, done = [], [], 0
+    for first, end, kept_in in runs:
+        start, stop = words[first][0], words[end - 1][1]
+        while start and text[start - 1] != "\n" and text[start - 1].isspace():
+            start -= 1
+        cuts.append((start, stop, kept_in))
+        left.append(text[done:start])
+        done = stop
+    return "".join([*left, text[done:]]), cuts
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str = "doc_id",
@@ -93,36 +165,53 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str = "
     rank.  An empty table gives no rows."""
     names = [c for c in docs.columns if c != "removed"]
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.struct(*names).alias("row"))
-    units = _digests(docs)
-    place = F.struct("doc_id", "mark", "k")
-    # Settled on its own, so that Spark can split the rows of a hot sentence.
-    shared = settle(units.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                    .filter("n > 1").select("high", "low", "first"))
-    later = units.join(shared, ["high", "low"]).filter(~place.eqNullSafe(F.col("first")))
-    repeats = later.groupBy(F.col("doc_id").alias("in_doc"), F.col("mark").alias("in_mark")).agg(
-        F.collect_set(F.struct("k", F.col("first.doc_id").alias("kept_in"))).alias("repeated"))
-    joined = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("in_doc"))
-                       & (F.xxhash64("text") == F.col("in_mark")), "left")
+                       F.xxhash64(text_col).alias("mark"), F.struct(*names).alias("row"))
+    place, same = F.struct("doc_id", "mark", "at"), F.struct("high", "low")
+    # A window that overlaps its own first occurrence is part of what is kept.
+    later = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
+              & (F.col("at") < F.col("first.at") + min_words))
+    window = F.struct("at", "size", F.col("first.doc_id").alias("kept_in"))
+
+    def of_documents(found: DataFrame, *columns) -> DataFrame:
+        return found.groupBy(F.col("doc_id").alias("in_doc"), F.col("mark").alias("in_mark")).agg(*columns)
+
+    def with_texts(found: DataFrame, how: str) -> DataFrame:
+        return docs.join(found, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("mark") == F.col("in_mark")), how)
+
+    # Settled on their own, so that Spark can split the rows of a hot passage.
+    # A long stretch says the same over and over, and can repeat itself.
+    stretches = _stretches(docs, min_words)
+    shared = settle(stretches.groupBy("name").agg(
+        F.min(place).alias("first"), F.count("*").alias("n"), F.max("size").alias("longest"),
+        (F.min(same) == F.max(same)).alias("equal")).filter(f"n > 1 or longest > {min_words}")
+        .select("name", "first", F.expr(f"equal and longest <= {min_words}").alias("equal")))
+    met = settle(stretches.join(shared, "name").filter(~F.col("equal") | later)
+                 .select("doc_id", "mark", "at", "size", "first", "equal"))
+    unclear = of_documents(met.filter("not equal"), F.collect_set("at").alias("unclear"))
+    singles = settle(_single_windows(with_texts(unclear, "inner"), min_words))
+    kept = settle(singles.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                  .filter("n > 1").select("high", "low", "first"))
+    repeats = of_documents(
+        met.filter("equal").select("doc_id", "mark", window.alias("window")).union(
+            singles.join(kept, ["high", "low"]).filter(later).select("doc_id", "mark", window.alias("window"))),
+        F.collect_set("window").alias("repeated"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kept_in", pa.int64())]))
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                texts, removed = [], []
-                for text, repeated in rows([part], "text", "repeated"):
-                    cuts = []
-                    if repeated:
-                        text, cuts = cut_runs(text, {r["k"]: r["kept_in"] for r in repeated}, min_words)
-                    texts.append(text)
-                    removed.append([{"start": a, "end": b, "kept_in": d} for a, b, d in cuts])
-                yield pa.record_batch({"row": part.column("row"), "left": pa.array(texts, pa.string()),
-                                       "removed": pa.array(removed, cut_type)})
+        for part in _slices(batches):
+            texts, removed = [], []
+            for text, repeated in rows([part], "text", "repeated"):
+                cuts = []
+                if repeated:
+                    text, cuts = cut_windows(text, [(r["at"], r["size"], r["kept_in"]) for r in repeated], min_words)
+                texts.append(text)
+                removed.append([{"start": a, "end": b, "kept_in": d} for a, b, d in cuts])
+            yield pa.record_batch({"row": part.column("row"), "left": pa.array(texts, pa.string()),
+                                   "removed": pa.array(removed, cut_type)})
 
     cut = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                         T.StructField("kept_in", T.LongType())])
     schema = T.StructType([docs.schema["row"], T.StructField("left", T.StringType()),
                            T.StructField("removed", T.ArrayType(cut))])
-    cleaned = joined.select("row", "text", "repeated").mapInArrow(run, schema)
+    cleaned = with_texts(repeats, "left").select("row", "text", "repeated").mapInArrow(run, schema)
     return cleaned.select(*(F.col("left").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in names), "removed")

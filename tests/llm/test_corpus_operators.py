@@ -236,6 +236,32 @@ def test_repeated_passages_go_from_all_but_the_first(spark):
         assert len(texts[i][cut.start:cut.end].split()) > 55 and texts[i][cut.start:cut.end].strip() in texts[0]
 
 
+def brute_repeats(texts: dict[int, str], size: int) -> dict[int, str]:
+    """Words left when every window of ``size`` words that came before goes."""
+    seen, left = {}, {}
+    for doc, text in sorted(texts.items()):
+        words, gone = text.split(), set()
+        for i in range(len(words) - size + 1):
+            first = seen.setdefault(tuple(words[i:i + size]), (doc, i))
+            if first[0] != doc or i >= first[1] + size:
+                gone.update(range(i, i + size))
+        left[doc] = " ".join(w for i, w in enumerate(words) if i not in gone)
+    return left
+
+
+def test_passages_inside_sentences_go_whole(spark):
+    """Also those of one long sentence, and pieces of several documents."""
+    rng = random.Random(12)
+    words = lambda n: " ".join(rng.choice(VOCABULARY) for _ in range(n))
+    long, parts = words(53) + ".", [words(n) for n in (29, 30, 31, 45, 90)]
+    texts = {0: f"{words(20)}. {long} {words(9)}", 1: f"{words(8)} {long} {words(12)}", 2: words(5) + " again" * 99}
+    texts |= {10 + i: " ".join(x for p in rng.sample(parts, 3) for x in (p, words(rng.randint(0, 3)))) for i in range(40)}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in passages.drop_repeated_passages(table).collect()}
+    assert {d: " ".join(r.text.split()) for d, r in got.items()} == brute_repeats(texts, 30)
+    assert texts[1][got[1].removed[0].start:got[1].removed[0].end].strip() == long
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(20), f"s{min(i % 10, 3)}", "en" if i % 3 else None) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

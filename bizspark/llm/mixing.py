@@ -2,9 +2,10 @@
 
 The token counts of every combination of source, language and topic are
 scaled to the target shares of each column in turn (raking) until all hold.
-The fitted counts over the present ones, relative to the largest such ratio,
-are the probabilities by which documents are drawn: the expected sample
-meets every target and repeats no document.
+The fitted counts over the present ones tell how often a document is expected
+in the mix.  It stands there as often as the whole part says, and once more
+with the rest as probability: the expected mix meets every target, and its
+size does not depend on how rare the rarest combination is.
 """
 
 from __future__ import annotations
@@ -79,22 +80,26 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
 
 
 def mix_to_targets(docs: DataFrame, columns: Mapping[str, Column], exponents: Mapping[str, float],
-                   weight: Column, seed: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   weight: Column, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
+                   size: float = 1.0) -> DataFrame:
     """Draw documents so that shares by each of ``columns`` meet their targets.
 
     ``columns`` names the expressions to balance (nulls count as the value
     "unknown"), ``exponents`` how far each is flattened, ``weight`` the size of
-    a document.  Returns the drawn rows with all their columns and
-    ``_probability``.  The draw depends on id, text and seed alone, so a
-    repeated task or row is decided alike.  An empty table gives no rows."""
+    a document, ``size`` the weight of the mix as a multiple of the present one.
+    Returns the drawn rows with all their columns and ``_probability``, the
+    expected number of copies: rows of rare combinations, where it exceeds 1,
+    are repeated.  The draw depends on id, text and seed alone, so a repeated
+    task or row is decided alike.  An empty table gives no rows."""
     keys = {name: f"_by_{name}" for name in columns}
     marked = docs.select("*", *(F.coalesce(expr.cast("string"), F.lit("unknown")).alias(keys[name])
                                 for name, expr in columns.items()), weight.alias("_weight"))
     cells = settle(marked.groupBy(*keys.values()).agg(F.sum("_weight").alias("mass")).filter("mass > 0"))
     fitted = rake(cells, {keys[n]: tempered_shares(cells, keys[n], exponents[n]) for n in columns})
     ratios = settle(fitted.select(*keys.values(), (F.col("fitted") / F.col("mass")).alias("_ratio")))
-    largest = ratios.agg(F.max("_ratio")).first()[0] or 1.0
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(1 << 40)) / float(1 << 40)
     drawn = marked.join(broadcast_if_small(ratios), [*keys.values()]) \
-        .withColumn("_probability", F.col("_ratio") / largest).filter(draw < F.col("_probability"))
-    return reduce(lambda df, c: df.drop(c), [*keys.values(), "_weight", "_ratio"], drawn)
+        .withColumn("_probability", F.col("_ratio") * size) \
+        .withColumn("_copies", (F.floor("_probability") + (draw < F.col("_probability") % 1).cast("int")).cast("int")) \
+        .filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return reduce(lambda df, c: df.drop(c), [*keys.values(), "_weight", "_ratio", "_copies", "_copy"], drawn)

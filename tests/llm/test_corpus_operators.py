@@ -275,6 +275,15 @@ def test_mix_meets_its_targets(spark):
         assert abs(got[source] / sum(got.values()) - n ** 0.5 / scale) < 0.04
 
 
+def test_rare_sources_do_not_shrink_the_mix(spark):
+    rows = [(i, prose(5), "rare" if i < 2 else "common") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixing.mix_to_targets(table, {"source": F.col("source")}, {"source": 0.5}, F.lit(1))
+    got = Counter(r.source for r in drawn.collect())
+    rare = 3000 * 2 ** 0.5 / (2 ** 0.5 + 2998 ** 0.5)
+    assert abs(got["rare"] - rare) <= 2 and abs(got["common"] - (3000 - rare)) < 60
+
+
 def test_empty_tables_give_no_rows(spark, docs, empty):
     file = tokenizer_path(WORD)
     folder = new_folder(spark, "tokens")

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,8 +24,9 @@ from bizspark.llm.common import broadcast_if_small, open_fs, rows, settle, write
 
 MARK = b"WARC/1.1\r\n"
 SPLIT_BYTES = 8 << 20
-#: Bytes read past a candidate to see its header.
+#: Bytes read past a range to see its last header; longer ones are read on.
 HEADER_BYTES = 64 << 10
+_BLANK = b"\r\n\r\n"
 _LENGTH = re.compile(rb"^content-length:\s*(\d+)\s*$", re.I | re.M)
 _RECORD = "type string, record_id string, url string, refers_to string, digest string, payload_bytes long, payload binary"
 
@@ -91,15 +91,32 @@ def candidates(data: bytes, start: int, end: int) -> Iterator[tuple[int, int]]:
     """Offsets of the marks in ``data`` that begin before ``end`` and read as a
     record header, and of the record that would follow; ``data`` begins at
     ``start`` in its file."""
-    at = data.find(MARK)
+    at, stop, length = data.find(MARK), -1, None
     while 0 <= at < end - start:
-        stop = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-        length = _LENGTH.search(data, at, stop + 1) if stop >= 0 else None
+        # Marks before the same blank line share what was found for the first.
+        fresh = stop < at
+        if fresh:
+            stop = data.find(_BLANK, at)
+            if stop < 0:
+                return
+        if fresh or length and length.start() < at:
+            length = _LENGTH.search(data, at, stop + 1)
         if length:
             yield start + at, start + stop + 4 + int(length[1]) + 4
         at = data.find(MARK, at + 1)
 
 
+def read_range(f: pa.NativeFile, start: int, end: int) -> bytes:
+    """The bytes from ``start`` to ``end`` and on to the end of the header that
+    the last mark before ``end`` begins."""
+    f.seek(start)
+    data = f.read(end - start + HEADER_BYTES)
+    last = data.rfind(MARK, 0, end - start + len(MARK) - 1)
+    while last >= 0 and data.find(_BLANK, last) < 0 and (more := f.read(len(data))):
+        data += more
+    return data
+
+
 def exits(found: Iterable[tuple[int, int]], end: int) -> dict[int, int]:
     """For each candidate of a range, the offset of the first record beyond
     ``end`` on its chain.  A chain that breaks off is none and is left out."""
@@ -146,7 +163,8 @@ def _parse(record: bytes) -> dict:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of a folder of archives: ``type``, ``record_id``, ``url``,
     ``refers_to``, ``digest``, ``payload_bytes`` and ``payload`` (responses
-    only).  An archive without records, or an empty list, gives no rows."""
+    only).  An archive without records, or an empty list, gives no rows; one
+    whose records do not follow each other up to its end is an error."""
     archives = spark.read.parquet(f"{folder}/archives")
     splits = archives.select("name", "size", F.explode(
         F.sequence(F.lit(0), F.col("size") - 1, F.lit(SPLIT_BYTES))).alias("start"))
@@ -157,8 +175,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             fs, path = open_fs(f"{folder}/{name}")
             end = min(start + SPLIT_BYTES, size)
             with fs.open_input_file(path) as f:
-                f.seek(start)
-                found = exits(candidates(f.read(end - start + HEADER_BYTES), start, end), end)
+                found = exits(candidates(read_range(f, start, end), start, end), end)
             yield pa.record_batch([pa.array([name] * len(found), pa.string()), pa.array(found.keys(), pa.int64()),
                                    pa.array(found.values(), pa.int64())], ["name", "at", "next"])
 
@@ -172,11 +189,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 data = f.read(end - at)
             records, here = [], 0
             while here < len(data):
-                (_, following), = islice(candidates(data[here:here + HEADER_BYTES], here, here + 1), 1)
+                stop = data.index(_BLANK, here)
+                following = stop + 4 + int(_LENGTH.search(data, here, stop + 1)[1]) + 4
                 records.append(_parse(data[here:following]))
                 here = following
             for start in range(0, len(records), 256):
                 yield pa.RecordBatch.from_pylist(records[start:start + 256], schema)
 
     links = splits.repartition(n_splits).mapInArrow(scan, "name string, at long, next long")
-    return reachable(links).repartition(n_splits).mapInArrow(load, _RECORD)
+    found = reachable(links)
+    broken = archives.filter("size > 0").join(found.select("name", F.col("next").alias("size")), ["name", "size"],
+                                              "left_anti").first()
+    if broken:
+        raise ValueError(f"The records of {folder}/{broken['name']} break off before its end")
+    return found.repartition(n_splits).mapInArrow(load, _RECORD)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bizspark.llm import bpe, extraction, mixing, passages, quality, simhash, token_counts, token_files, topk, warc
-from bizspark.llm.common import new_folder, tokenizer_path
+from bizspark.llm.common import new_folder, open_fs, tokenizer_path
 from bizspark.llm.components import connected_components
 from bizspark.llm.page_layouts import labelled_pages
 
@@ -156,6 +156,32 @@ def test_archives_round_trip(spark):
         assert record.payload == (None if first else payload)
 
 
+def test_archives_with_long_urls(spark, monkeypatch):
+    urls = {i: "data:text/plain," + "x" * (i % 3 * 70_000) for i in range(9)}
+    pages = spark.createDataFrame([(i, u, prose(40)) for i, u in urls.items()], "page_id long, url string, html string")
+    for split in (warc.SPLIT_BYTES, 50_000):
+        monkeypatch.setattr(warc, "SPLIT_BYTES", split)
+        folder = new_folder(spark, "archives")
+        warc.write_archives(pages.coalesce(1), folder, "2020-01-01T00:00:00Z")
+        got = warc.read_archives(spark, folder).filter("type = 'response'").collect()
+        assert {r.record_id: r.url for r in got} == {f"<urn:page:{i}>": u for i, u in urls.items()}
+
+
+def test_broken_archives_are_an_error(spark):
+    folder = new_folder(spark, "archives")
+    pages = spark.createDataFrame([(i, "u", prose(40)) for i in range(5)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), folder, "2020-01-01T00:00:00Z")
+    fs, path = open_fs(f"{folder}/pages-000000.warc")
+    with fs.open_input_file(path) as f:
+        data = f.read()
+    # One record's mark is damaged on purpose for this test.
+    at = data.index(warc.MARK, len(data) // 2)
+    with fs.open_output_stream(path) as f:
+        f.write(data[:at] + b"X" + data[at + 1:])
+    with pytest.raises(ValueError, match="break off"):
+        warc.read_archives(spark, folder)
+
+
 def test_small_splits_find_the_same_records(spark, monkeypatch):
     monkeypatch.setattr(warc, "SPLIT_BYTES", 700)
     folder = new_folder(spark, "archives")

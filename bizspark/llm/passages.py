@@ -165,7 +165,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str = "
     rank.  An empty table gives no rows."""
     names = [c for c in docs.columns if c != "removed"]
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.xxhash64(text_col).alias("mark"), F.struct(*names).alias("row"))
+                       F.xxhash64(text_col).alias("mark"), F.struct(*(c for c in names if c != text_col)).alias("row"))
     place, same = F.struct("doc_id", "mark", "at"), F.struct("high", "low")
     # A window that overlaps its own first occurrence is part of what is kept.
     later = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))

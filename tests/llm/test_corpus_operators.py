@@ -288,6 +288,17 @@ def test_passages_inside_sentences_go_whole(spark):
     assert texts[1][got[1].removed[0].start:got[1].removed[0].end].strip() == long
 
 
+def test_short_lines_count_in_passages(spark):
+    """Repeated lists of short lines go; short values of one's own stay."""
+    listed = "\n".join(VOCABULARY[:40])
+    form = [" ".join(VOCABULARY[i:i + 12]) + "." for i in range(100, 160, 12)]
+    texts = [listed, f"Own start.\n{listed}\nOwn end.", *("\n".join(f"{x}\n{v} {i}." for i, x in enumerate(form))
+                                                          for v in ("Ann", "Bob"))]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.drop_repeated_passages(table).collect()}
+    assert got == {0: texts[0], 1: "Own start.\n\nOwn end.", 2: texts[2], 3: texts[3]}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(20), f"s{min(i % 10, 3)}", "en" if i % 3 else None) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

@@ -28,6 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text is never shown as text of the page.
 SILENT = frozenset("head title script style noscript template textarea select option button svg math iframe "
                    "object audio video canvas".split())
+#: Elements that can stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Elements that end an open one of their own kind.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 _NAME_PART = re.compile("[a-z]+")
@@ -67,6 +69,9 @@ class _Leaves(HTMLParser):
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.end_block()
+            self.leave("head")
         if tag == "a":
             self.links = 1
         if tag in INLINE:
@@ -102,6 +107,8 @@ class _Leaves(HTMLParser):
             self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self.leave("head")
         if not self.open[-1].silent:
             self.parts.append(data)
             if self.links:

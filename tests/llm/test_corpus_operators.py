@@ -217,6 +217,12 @@ def test_extraction_on_held_out_pages(spark):
     assert got == {1: "Title\nOne & two.\nThree.", 2: "", 3: ""}
 
 
+def test_text_after_an_open_head():
+    for rest in ("<body><p>Shown.", "<p>Shown.", "<b>Shown.</b>", "Shown.", "<script>no</script><div>Shown.</div>"):
+        blocks = extraction.leaf_blocks(f"<html><head> <meta charset=utf-8><title>Hidden</title>\n{rest}")
+        assert [b.text for b in blocks] == ["Shown."]
+
+
 def brute_counts(text):
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)

@@ -106,6 +106,13 @@ class _Leaves(HTMLParser):
             self.end_block()
             self.leave(tag)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections that the parser does not know, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and not data.isspace():
             self.leave("head")

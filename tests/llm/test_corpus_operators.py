@@ -223,6 +223,12 @@ def test_text_after_an_open_head():
         assert [b.text for b in blocks] == ["Shown."]
 
 
+def test_unknown_declarations_are_skipped():
+    for odd in ("<![x y]>", "<![ b>", "<![if !IE]>", "<![CDATA[x]]>", "<!x y>"):
+        assert [b.text for b in extraction.leaf_blocks(f"<p>One.</p>{odd}<p>Two.</p>")] == ["One.", "Two."]
+    assert extraction.leaf_blocks("<p>One.</p><![ b")[0].text == "One."
+
+
 def brute_counts(text):
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)

@@ -32,10 +32,10 @@ def max_score(postings: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.n
     terms = np.argsort(-np.abs(products[0] - products[1]), kind="stable")
     most = products.max(axis=0)[terms]
     rest = np.append(np.cumsum(most[::-1])[::-1], 0)
-    # Any k rows beside the query's own bound the k-th best score from below.
-    first = query @ postings[:, :_FIRST_ROWS]
-    least = np.partition(first, -k - 1)[-k - 1] if len(first) > k else np.iinfo(np.int64).min
-    essential = int((rest >= least).sum()) if len(first) > k else len(terms)
+    # Any k rows without the query's id bound the k-th best score from below.
+    first = (query @ postings[:, :_FIRST_ROWS])[ids[:_FIRST_ROWS] != own_id]
+    least = np.partition(first, -k)[-k] if len(first) >= k else np.iinfo(np.int64).min
+    essential = int((rest >= least).sum()) if len(first) >= k else len(terms)
     essential = min(essential, len(terms))
     scores = query[terms[:essential]] @ postings[terms[:essential]]
     alive = (scores + rest[essential] >= least).nonzero()[0]

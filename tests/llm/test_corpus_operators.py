@@ -205,6 +205,16 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert topk.top_k(few, few).count() == 6 and topk.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_top_k_with_many_rows_of_the_query(spark):
+    """Copies of a query's own row must not hide its neighbours."""
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(0, 9, 12).astype(int).tolist()) for i in range(300)] + [(7, [90] * 12)] * 8
+    table = spark.createDataFrame(rows, "id long, terms array<long>")
+    asked = spark.createDataFrame([(7, [90] * 12)], table.schema)
+    want = sorted((-int(np.dot([90] * 12, v)), i) for i, v in rows if i != 7)[:5]
+    assert [(-r.score, r.id) for r in topk.top_k(table, asked).orderBy("rank").collect()] == want
+
+
 def test_extraction_on_held_out_pages(spark):
     pages = [extraction.leaf_blocks(p) for p in labelled_pages(100, seed=77)]
     field = extraction.BlockField.fit([extraction.leaf_blocks(p) for p in labelled_pages()])

@@ -27,18 +27,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_DIR], name)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, in the shared checkpoint
-    folder, so that a lost executor costs no recomputation."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A folder of its own for one run's files, which all executors see."""
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{new_run_id()}"
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, as a table in the shared
+    checkpoint folder, so that a lost executor costs no recomputation.  Unlike
+    a checkpoint, a table tells Spark its true size for the joins to come."""
+    folder = new_folder(df.sparkSession, "settled")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def open_fs(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and inner path of a URI or a plain path."""
     if path.startswith("file:"):

@@ -10,8 +10,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizspark.llm import bpe, extraction, mixing, passages, quality, simhash, token_counts, token_files, topk, warc
+from bizspark.llm import (bpe, extraction, jaccard_join, mixing, passages, quality, simhash, token_counts, token_files,
+                          topk, warc, whitening)
 from bizspark.llm.common import new_folder, read_table, tokenizer_path
+from bizspark.llm.vectors import whole_vectors
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -67,10 +69,7 @@ def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def best_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five rows with the highest inner product for every fiftieth vector."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    vectors = read_table(spark, source_dir, "embeddings").filter(F.forall("embedding", finite)).select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("terms"))
+    vectors = whole_vectors(read_table(spark, source_dir, "embeddings"))
     return topk.top_k(vectors, vectors.filter("id % 50 = 0"), k=5).select(
         F.col("query_id"), "rank", F.col("id").alias("vec_id"), "score")
 
@@ -104,3 +103,15 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """Every document without the passages that an earlier one holds."""
     return passages.drop_repeated_passages(read_table(spark, source_dir, "documents")).select(
         "doc_id", "text", "removed", F.size("removed").alias("n_removed"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of word shingles of every document, and its group by links of
+    documents that share at least nine tenths of their shingles."""
+    return jaccard_join.similar_groups(read_table(spark, source_dir, "documents"), shingle_words=3, min_percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the four leading whitened components."""
+    return whitening.whiten(whole_vectors(read_table(spark, source_dir, "embeddings")), components=4) \
+        .withColumnRenamed("id", "vec_id")

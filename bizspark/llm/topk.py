@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 4096
-QUERY_ROWS = 2048
+from bizspark.llm.vectors import as_matrix, widest
+
+SHARD_ROWS = 8192
+QUERY_ROWS = 8192
 _FIRST_ROWS = 512
 _PROBED_TERMS = 4
 
@@ -51,14 +53,6 @@ def max_score(postings: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.n
     return [(int(ids[alive[i]]), int(scores[i])) for i in best]
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of one matrix; shorter ones end in zeros."""
-    out = np.zeros((len(column), width), dtype=np.int64)
-    for i, values in enumerate(column.to_pylist()):
-        out[i, :len(values)] = values
-    return out
-
-
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k rows of ``vectors`` with the highest inner product for each query.
 
@@ -82,11 +76,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         found = []
         if len(rows) and len(asked):
-            width = max(len(x) for t in (rows, asked) for x in t["terms"].to_pylist())
-            postings = np.ascontiguousarray(_matrix(rows["terms"], width).T)
+            width = widest(rows["terms"], asked["terms"])
+            postings = np.ascontiguousarray(as_matrix(rows["terms"], width).T)
             ids = rows["id"].to_numpy()
             low, high = postings.min(axis=1), postings.max(axis=1)
-            for query_id, query in zip(asked["id"].to_pylist(), _matrix(asked["terms"], width)):
+            for query_id, query in zip(asked["id"].to_pylist(), as_matrix(asked["terms"], width)):
                 found += [(query_id, i, s) for i, s in max_score(postings, ids, low, high, query, query_id, k)]
         return pa.table({c: pa.array([x[i] for x in found], pa.int64()) for i, c in
                          enumerate(("query_id", "id", "score"))})

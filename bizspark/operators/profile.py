@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKETS = 64
 
@@ -37,6 +38,27 @@ def profile_info(df: DataFrame) -> DataFrame:
         .select("_e.*", "rows")
 
 
+def column_statistics(df: DataFrame) -> DataFrame:
+    """Counts of every column, and statistics of those that are numeric by type.
+
+    One scan and one aggregation, made up from the stored schema, so that a new
+    column is covered without a change.  Returns ``column_name``, ``position``,
+    ``data_type``, ``rows``, ``non_null``, ``mean``, ``std`` (of a sample),
+    ``min`` and ``max``.  NaN counts as no value."""
+    entries = []
+    for at, field in enumerate(df.schema.fields, 1):
+        value, floating = F.col(f"`{field.name}`"), isinstance(field.dataType, (T.FloatType, T.DoubleType))
+        if floating:
+            value = F.when(~F.isnan(value), value)
+        number = value.cast("double") if isinstance(field.dataType, T.NumericType) else F.lit(None).cast("double")
+        entries.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.lit(at).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"), F.count(F.lit(1)).alias("rows"),
+            F.count(value).alias("non_null"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("std"),
+            F.min(number).alias("min"), F.max(number).alias("max")))
+    return df.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+
+
 def exact_quantiles(long: DataFrame, qs: Sequence[float], group_col: str = "column_name",
                     value_col: str = "value", buckets: int = _BUCKETS) -> DataFrame:
     """Quantiles with linear interpolation between order statistics

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bizspark import sinks
 from bizspark.functions.tsql import ratio
 from bizspark.operators.globalrank import ordinal_global, percent_rank_global
+from bizspark.operators.merge import merge_batches, read_current
 from bizspark.plans.payment_base import (FEED_COLUMNS, feed, scenarios, states, successful,
                                          with_scenario)
 from bizspark.session import new_run_id, output_dir
@@ -134,19 +135,16 @@ def feed_audit_job(spark: SparkSession, source_dir: str, out_dir: str) -> DataFr
     run time; rows with an unknown scenario or a bad status are quarantined."""
     run_id = new_run_id()
     run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    audit_path = os.path.join(out_dir, "payment_feed_audit")
     checks = _audit_counts(spark, source_dir) \
         .select(F.lit(run_id).alias("run_id"), F.lit(run_ts).alias("run_ts"), "check", "value")
-    checks.write.mode("append").parquet(audit_path)
+    written = sinks.write_table(checks, os.path.join(out_dir, "payment_feed_audit"))
     raw = feed(spark, source_dir)
     known = scenarios(spark, source_dir).select("scenario_id", F.lit(True).alias("_known"))
     bad = raw.join(known, "scenario_id", "left").filter(
         (F.col("scenario_id").isNotNull() & F.col("_known").isNull()) |
         ~F.col("status_id").isin(VALID_STATUS)).select(*FEED_COLUMNS)
-    bad.withColumn("run_id", F.lit(run_id)).write.mode("append") \
-        .parquet(os.path.join(out_dir, "payment_feed_quarantine"))
-    return spark.read.parquet(audit_path).filter(F.col("run_id") == run_id) \
-        .select("check", F.col("value").cast("long").alias("value"))
+    sinks.write_table(bad.withColumn("run_id", F.lit(run_id)), os.path.join(out_dir, "payment_feed_quarantine"))
+    return written.select("check", F.col("value").cast("long").alias("value"))
 
 
 def payment_feed_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,10 +348,9 @@ FROM c"""
 def feed_merge_job(spark: SparkSession, source_dir: str, table: str,
                    commit_every: str = "year") -> DataFrame:
     """Apply the feed as daily landings (batch id = calendar day of
-    loaded_at) to a keyed table, in loaded_at order, one table version per
-    ``commit_every`` period of batches ("day" gives one version per batch).
+    loaded_at) to a keyed table, in loaded_at order, one part of the table per
+    ``commit_every`` period of batches ("day" gives one part per batch).
     Re-running merges the same versions again and changes no row."""
-    from bizspark.operators.merge import merge_batches, read_current
     raw = feed(spark, source_dir).withColumn(
         "_batch", F.date_format(F.to_date("loaded_at"), "yyyy-MM-dd"))
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[commit_every]
@@ -362,7 +359,7 @@ def feed_merge_job(spark: SparkSession, source_dir: str, table: str,
     for p in periods:
         part = raw.filter(F.date_format(F.to_date("loaded_at"), fmt) == p)
         merge_batches(spark, table, part, "_batch", "transaction_id", "loaded_at")
-    return read_current(spark, table).select(*FEED_COLUMNS)
+    return read_current(spark, table, "transaction_id", "loaded_at").select(*FEED_COLUMNS)
 
 
 def payment_feed_merge(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bizspark import sinks
 from bizspark.functions.tsql import in_year, ratio, rstrip_ws
+from bizspark.operators.baskets import pair_counts
 from bizspark.operators.cohort import month_of, monthly_activity, retention, year_of
 from bizspark.operators.globalrank import cumulative_sum_global
 from bizspark.operators.integrity import fk_check
@@ -218,6 +219,21 @@ def daily_revenue_by_price_list(spark: SparkSession, source_dir: str) -> DataFra
         .cast("decimal(38,4)").alias("revenue"))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by
+    chance (``lift``) they meet there."""
+    sold = raw_lines(spark, source_dir).join(products(spark, source_dir).select("product_key"), "product_key") \
+        .select("order_number", "product_key").distinct()
+    orders = sold.groupBy("product_key").agg(F.count("*").alias("orders"))
+    n = sold.select(F.count_distinct("order_number")).scalar()
+    of = lambda side: orders.select(F.col("product_key").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    pairs = pair_counts(sold, "order_number", "product_key").select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("baskets").alias("orders_both"))
+    return pairs.join(of("a"), "product_a").join(of("b"), "product_b").select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b",
+        (F.col("orders_both") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returned against sold quantity per product and year."""
     prods = products(spark, source_dir).select("product_key", "product_name")
@@ -615,3 +631,12 @@ SELECT s.year, s.month, s.revenue, starting_point,
        s.revenue::DOUBLE / nullif(starting_point::DOUBLE, 0) - 1 AS pct_from_starting_point,
        b.revenue AS last_period, s.revenue::DOUBLE / nullif(b.revenue::DOUBLE, 0) AS yoy_ratio
 FROM s LEFT JOIN m AS b ON b.year = s.year - 1 AND b.month = s.month"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH sold AS (SELECT DISTINCT order_number, product_key FROM order_lines SEMI JOIN products USING (product_key)),
+     orders AS (SELECT product_key, count(*) AS n FROM sold GROUP BY product_key),
+     pairs AS (SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders_both
+               FROM sold a JOIN sold b ON a.order_number = b.order_number AND a.product_key < b.product_key GROUP BY ALL)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       orders_both * (SELECT count(DISTINCT order_number) FROM sold) / (a.n * b.n) AS lift
+FROM pairs JOIN orders a ON product_a = a.product_key JOIN orders b ON product_b = b.product_key"""

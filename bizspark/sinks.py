@@ -1,8 +1,9 @@
 """Writing results: versioned tables, CSV copies, append-only audit logs.
 
 A table is a folder of versions.  Every run writes a version of its own, so
-results that an earlier run returned stay readable; :func:`read_newest` finds
-the current one.
+results that an earlier run returned stay readable and runs at the same time do
+not meet; :func:`read_newest` finds the current one, :func:`read_appended` reads
+a log, which is all of them.
 """
 
 from __future__ import annotations
@@ -43,10 +44,23 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(version)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the versions that were written to their end, oldest first."""
+    return sorted(p.getParent().toString() for p in _matches(spark, os.path.join(path, "*", "_SUCCESS")))
+
+
 def read_newest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table that was written to its end."""
-    done = _matches(spark, os.path.join(path, "*", "_SUCCESS"))
-    return spark.read.parquet(max(p.getParent().toString() for p in done))
+    """The newest complete version of a table."""
+    return spark.read.parquet(complete_versions(spark, path)[-1])
+
+
+def read_appended(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """All complete versions together, for tables to which every run adds rows.
+
+    Each writer has a folder of its own, so that any number may write at the
+    same time; a table that nobody has written yet is empty."""
+    found = complete_versions(spark, path)
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -68,11 +82,12 @@ AUDIT_SCHEMA = T.StructType([
 
 def log_stage(spark: SparkSession, path: str, run_id: str, job: str, stage: str,
               metrics: Mapping[str, int | None] | None = None) -> None:
-    """Append one row per metric (or one bare row) for a finished stage."""
+    """Add one row per metric (or one bare row) for a finished stage;
+    :func:`read_appended` reads the log."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     items = list((metrics or {}).items()) or [("done", None)]
     rows = [(run_id, job, stage, now, k, None if v is None else int(v)) for k, v in items]
-    spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    write_table(spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1), path)
 
 
 def observed(df: DataFrame, name: str, **aggs) -> tuple[DataFrame, object]:

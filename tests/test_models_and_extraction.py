@@ -359,7 +359,7 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
                           "transaction_id", "loaded_at")
         # All batches once more: known versions change nothing.
         assert sorted(merge_batches(spark, path, df, "_batch", "transaction_id", "loaded_at")) == days
-        got = sorted(tuple(r) for r in read_current(spark, path).select(
+        got = sorted(tuple(r) for r in read_current(spark, path, "transaction_id", "loaded_at").select(
             *[c.split()[0] for c in FEED_SCHEMA.split(", ")]).collect())
         assert got == want
 
@@ -369,7 +369,7 @@ def test_merge_takes_a_second_file_of_a_logged_day(spark, scratch_dir):
     path = os.path.join(scratch_dir, "late")
     for rows in ([(1, 10, "d1"), (2, 10, "d1")], [(3, 10, "d1"), (1, 9, "d1"), (2, 11, "d1")]):
         merge_batches(spark, path, spark.createDataFrame(rows, "id long, v long, b string"), "b", "id", "v")
-    assert sorted(map(tuple, read_current(spark, path).collect())) == [(1, 10), (2, 11), (3, 10)]
+    assert sorted(map(tuple, read_current(spark, path, "id", "v").collect())) == [(1, 10), (2, 11), (3, 10)]
 
 
 def test_table_cells_with_omitted_end_tags():

@@ -2,13 +2,16 @@
 
 A passage is repeated if an earlier document, or an earlier place of the same
 one, holds the same ``min_words`` words in a row, whatever sentences or lines
-they stand in.  Windows of that many words are found in two steps:
+they stand in.  Texts are normalised and cut into units, whose digests are
+grouped over all documents; the earliest occurrence is kept.
 
-* Every window is named by the smallest hash of the short word groups in it.
-  Windows in a row with one name form a stretch, whose borders depend on the
-  words alone, so that copies of a passage have equal stretches inside.
-* Stretches of one name and one text need no closer look.  Where texts differ,
-  as at the borders of a passage, the windows are compared one by one.
+* Lines alone would miss what starts or ends inside them.  So words set the
+  borders: every window of ``min_words`` words is named by the smallest hash of
+  the short word groups in it, and windows in a row with one name form a unit.
+  Copies of a passage have equal units inside, wherever they stand.
+* Names are counted first, bare; only units whose name occurs again are
+  looked at.  Those of one name and one text need no closer look.  Where texts
+  differ, as at the borders of a passage, windows are compared word by word.
 
 What is removed is told by its offsets in the original text.
 """
@@ -17,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizspark.llm.common import rows, settle
+from bizspark.llm.word_hashes import hash_runs, hash_words
 
 _WORD = re.compile(r"\S+")
-_BASE = 0x9E3779B97F4A7C15
-_PLACE = "doc_id long, mark long, at int, size int, high long, low long"
-
-
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's base and of its inverse, modulo 2^64."""
-    series = lambda x: np.multiply.accumulate(np.append(np.uint64(1), np.full(n - 1, x, np.uint64)))
-    return series(_BASE), series(pow(_BASE, -1, 1 << 64))
+_PLACE = "doc_id long, mark long, at int, size int, name long, digest long"
 
 
 class Windows:
@@ -46,19 +41,12 @@ class Windows:
 
     def __init__(self, text: str, size: int) -> None:
         self.size, self.text = size, " ".join([*text.lower().split(), ""]).encode("utf-8", "replace")
-        data = np.frombuffer(self.text, np.uint8)
-        self.ends = np.flatnonzero(data == 32)
-        self.starts = np.append(0, self.ends + 1)[:-1]
+        words, self.starts, self.ends = hash_words(self.text)
         self.names = np.zeros(0, np.int64)
-        if len(self.ends) < size:
+        if len(words) < size:
             return
-        power, inverse = _powers(1 << max(16, len(data).bit_length()))
-        total = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:len(data)]))
         group = max(1, size // 3)
-        first = self.starts[:len(self.starts) - group + 1]
-        least = (total[self.ends[group - 1:]] - total[first]) * inverse[first]
-        least = (least ^ (least >> np.uint64(32))) * np.uint64(_BASE)
-        least ^= least >> np.uint64(29)
+        least = hash_runs(words, group)
         width, wanted = 1, size - group + 1
         while width < wanted:
             step = min(width, wanted - width)
@@ -73,19 +61,10 @@ class Windows:
         first = np.append(0, np.flatnonzero(self.names[1:] != self.names[:-1]) + 1)
         return first, np.diff(np.append(first, len(self.names)))
 
-    def digests(self, first: np.ndarray, count: np.ndarray | int) -> list[bytes]:
-        """128-bit digests of the words of ``count`` windows from each ``first``."""
+    def digests(self, first: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+        """Digests of the words of ``count`` windows from each ``first``."""
         begins, stops = self.starts[first].tolist(), self.ends[first + count + self.size - 2].tolist()
-        return [xxhash.xxh3_128_digest(self.text[a:b]) for a, b in zip(begins, stops)]
-
-
-def _table(part: pa.RecordBatch, found: list[tuple[np.ndarray, np.ndarray, list[bytes]]]) -> dict[str, pa.Array]:
-    """Places and digests found in each row of ``part``, as columns."""
-    of_doc = pa.array(np.repeat(np.arange(len(found)), [len(at) for at, _, _ in found]))
-    halves = np.frombuffer(b"".join(d for _, _, digests in found for d in digests), "<i8").reshape(-1, 2)
-    whole = lambda i: pa.array(np.concatenate([x[i] for x in found]).astype(np.int32))
-    return {"doc_id": part.column("doc_id").take(of_doc), "mark": part.column("mark").take(of_doc),
-            "at": whole(0), "size": whole(1), "high": pa.array(halves[:, 0]), "low": pa.array(halves[:, 1])}
+        return np.array([xxhash.xxh3_64_intdigest(self.text[a:b]) for a, b in zip(begins, stops)], np.uint64).view(np.int64)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,38 +73,32 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, 256)
 
 
-def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each stretch: its document (``doc_id`` and ``mark``, the hash
-    of its text), first window, number of windows, digest and name."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            found, names = [], []
-            for text, in rows([part], "text"):
-                windows = Windows(text or "", min_words)
-                first, count = windows.stretches()
-                found.append((first, count, windows.digests(first, count)))
-                names.append(windows.names[first])
-            yield pa.record_batch(_table(part, found) | {"name": pa.array(np.concatenate(names))})
-
-    return docs.select("doc_id", "mark", "text").mapInArrow(run, f"{_PLACE}, name long")
+def _places(docs: DataFrame, min_words: int, units: bool) -> DataFrame:
+    """A row for each place in a text: its document (``doc_id`` and ``mark``, the
+    hash of its text), first window, number of windows, name and digest.
 
-
-def _single_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each window of the stretches that begin at ``unclear``."""
+    Places are all units, or the single windows of those units that begin at
+    one of the document's ``unclear`` windows."""
+    columns = ["doc_id", "mark", "text", *([] if units else ["unclear"])]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
             found = []
-            for text, unclear in rows([part], "text", "unclear"):
-                windows = Windows(text, min_words)
-                first, count = windows.stretches()
-                chosen = np.isin(first, unclear)
-                at = np.flatnonzero(np.repeat(chosen, count))
-                found.append((at, np.ones(len(at)), windows.digests(at, 1)))
-            yield pa.record_batch(_table(part, found))
+            for text, *unclear in rows([part], *columns[2:]):
+                windows = Windows(text or "", min_words)
+                at, count = windows.stretches()
+                if unclear:
+                    at = np.flatnonzero(np.repeat(np.isin(at, unclear[0]), count))
+                    count = np.ones(len(at), np.int64)
+                found.append((at, count, windows.names[at], windows.digests(at, count)))
+            of_doc = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            at, count, names, digests = (np.concatenate(x) for x in zip(*found))
+            yield pa.record_batch({
+                "doc_id": part.column("doc_id").take(of_doc), "mark": part.column("mark").take(of_doc),
+                "at": pa.array(at.astype(np.int32)), "size": pa.array(count.astype(np.int32)),
+                "name": pa.array(names), "digest": pa.array(digests)})
 
-    return docs.select("doc_id", "mark", "text", "unclear").mapInArrow(run, _PLACE)
+    return docs.select(*columns).mapInArrow(run, _PLACE)
 
 
 def cut_windows(text: str, repeated: Iterable[tuple[int, int, int | None]], min_words: int
@@ -166,34 +139,36 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, id_col: str = "
     names = [c for c in docs.columns if c != "removed"]
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("mark"), F.struct(*(c for c in names if c != text_col)).alias("row"))
-    place, same = F.struct("doc_id", "mark", "at"), F.struct("high", "low")
+    place = F.struct("doc_id", "mark", "at")
     # A window that overlaps its own first occurrence is part of what is kept.
     later = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("mark") == F.col("first.mark"))
               & (F.col("at") < F.col("first.at") + min_words))
     window = F.struct("at", "size", F.col("first.doc_id").alias("kept_in"))
 
     def of_documents(found: DataFrame, *columns) -> DataFrame:
-        return found.groupBy(F.col("doc_id").alias("in_doc"), F.col("mark").alias("in_mark")).agg(*columns)
+        return settle(found.groupBy(F.col("doc_id").alias("in_doc"), F.col("mark").alias("in_mark")).agg(*columns))
 
     def with_texts(found: DataFrame, how: str) -> DataFrame:
         return docs.join(found, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("mark") == F.col("in_mark")), how)
 
     # Settled on their own, so that Spark can split the rows of a hot passage.
-    # A long stretch says the same over and over, and can repeat itself.
-    stretches = _stretches(docs, min_words)
-    shared = settle(stretches.groupBy("name").agg(
-        F.min(place).alias("first"), F.count("*").alias("n"), F.max("size").alias("longest"),
-        (F.min(same) == F.max(same)).alias("equal")).filter(f"n > 1 or longest > {min_words}")
+    # A long unit says the same over and over, and can repeat itself.
+    units = settle(_places(docs, min_words, units=True))
+    often = settle(units.groupBy("name").agg(F.sum(F.expr(f"if(size > {min_words}, 2, 1)")).alias("n"))
+                   .filter("n > 1").select("name"))
+    again = settle(units.join(often, "name"))
+    shared = settle(again.groupBy("name").agg(
+        F.min(place).alias("first"), F.max("size").alias("longest"), (F.min("digest") == F.max("digest")).alias("equal"))
         .select("name", "first", F.expr(f"equal and longest <= {min_words}").alias("equal")))
-    met = settle(stretches.join(shared, "name").filter(~F.col("equal") | later)
+    met = settle(again.join(shared, "name").filter(~F.col("equal") | later)
                  .select("doc_id", "mark", "at", "size", "first", "equal"))
     unclear = of_documents(met.filter("not equal"), F.collect_set("at").alias("unclear"))
-    singles = settle(_single_windows(with_texts(unclear, "inner"), min_words))
-    kept = settle(singles.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                  .filter("n > 1").select("high", "low", "first"))
+    singles = settle(_places(with_texts(unclear, "inner"), min_words, units=False))
+    kept = settle(singles.groupBy("name", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                  .filter("n > 1").select("name", "digest", "first"))
     repeats = of_documents(
         met.filter("equal").select("doc_id", "mark", window.alias("window")).union(
-            singles.join(kept, ["high", "low"]).filter(later).select("doc_id", "mark", window.alias("window"))),
+            singles.join(kept, ["name", "digest"]).filter(later).select("doc_id", "mark", window.alias("window"))),
         F.collect_set("window").alias("repeated"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,8 +53,9 @@ class _Open(NamedTuple):
 class _Leaves(HTMLParser):
     """Collects the leaf blocks of a page."""
 
-    def __init__(self) -> None:
+    def __init__(self, labelled: bool) -> None:
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.open = [_Open("", frozenset(), False, None)]
         self.blocks: list[Block] = []
         self.parts: list[str] = []
@@ -86,9 +87,11 @@ class _Leaves(HTMLParser):
         above = self.open[-1]
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''} {given.get('role') or ''}".lower()
-        own = {f"<{tag}>", *(n.removesuffix("s") for n in _NAME_PART.findall(names))}
+        # What a whole page is called says nothing about its parts.
+        own = {f"<{tag}>"} if tag in ("html", "body") else {
+            f"<{tag}>", *(n.removesuffix("s") for n in _NAME_PART.findall(names))}
         ancestors = above.ancestors if own <= above.ancestors else above.ancestors | own
-        label = int(given[LABEL]) if LABEL in given else above.label
+        label = int(given[LABEL]) if self.labelled and LABEL in given else above.label
         self.open.append(_Open(tag, ancestors, above.silent or tag in SILENT, label))
 
     def leave(self, tag: str, within: tuple[str, ...] = ()) -> None:
@@ -122,11 +125,15 @@ class _Leaves(HTMLParser):
                 self.linked += len(data)
 
 
-def leaf_blocks(html: str | None) -> list[Block]:
-    parser = _Leaves()
+def leaf_blocks(html: str | None, labelled: bool = False) -> list[Block]:
+    """The leaf blocks of a page; ``labelled`` pages tell which are main text."""
+    parser = _Leaves(labelled)
     parser.feed(html or "")
     parser.close()
     parser.end_block()
+    if all("<form>" in b.ancestors for b in parser.blocks):
+        # Some servers wrap every page in a form, which is no form in the page.
+        return [b._replace(ancestors=b.ancestors - {"<form>", "form"}) for b in parser.blocks]
     return parser.blocks
 
 
@@ -203,7 +210,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     White space inside a block becomes one space, blocks are joined by line
     breaks.  A page without main text, empty or null gives an empty text.
     Repeated rows stay repeated; other columns are not carried."""
-    model = BlockField.fit([leaf_blocks(p) for p in labelled_pages()])
+    model = BlockField.fit([leaf_blocks(p, labelled=True) for p in labelled_pages()])
     shared = pages.sparkSession.sparkContext.broadcast((model.weights, model.steps))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

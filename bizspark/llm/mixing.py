@@ -11,7 +11,6 @@ size does not depend on how rare the rarest combination is.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +30,9 @@ def topic_of(text: Column, patterns: Mapping[str, str] | None = None) -> Column:
     return F.coalesce(*cases, F.lit("general"))
 
 
-def word_count(text: Column) -> Column:
-    """White-space separated words, the measure of a document's weight."""
-    return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+def token_count(text: Column) -> Column:
+    """Words, digits and runs of signs, the pieces that tokenizers start from."""
+    return F.coalesce(F.regexp_count(text, F.lit("\\p{L}++|\\p{N}|[^\\s\\p{L}\\p{N}]++")), F.lit(0)).cast("long")
 
 
 def tempered_shares(cells: DataFrame, column: str, exponent: float) -> DataFrame:
@@ -88,18 +87,22 @@ def mix_to_targets(docs: DataFrame, columns: Mapping[str, Column], exponents: Ma
     "unknown"), ``exponents`` how far each is flattened, ``weight`` the size of
     a document, ``size`` the weight of the mix as a multiple of the present one.
     Returns the drawn rows with all their columns and ``_probability``, the
-    expected number of copies: rows of rare combinations, where it exceeds 1,
-    are repeated.  The draw depends on id, text and seed alone, so a repeated
+    expected number of copies, which replaces a column of that name: rows of
+    rare combinations, where it exceeds 1, are repeated.  Combinations without
+    any weight, such as empty texts alone, have no share to balance and stay as
+    they are.  The draw depends on id, text and seed alone, so a repeated
     task or row is decided alike.  An empty table gives no rows."""
-    keys = {name: f"_by_{name}" for name in columns}
-    marked = docs.select("*", *(F.coalesce(expr.cast("string"), F.lit("unknown")).alias(keys[name])
-                                for name, expr in columns.items()), weight.alias("_weight"))
-    cells = settle(marked.groupBy(*keys.values()).agg(F.sum("_weight").alias("mass")).filter("mass > 0"))
-    fitted = rake(cells, {keys[n]: tempered_shares(cells, keys[n], exponents[n]) for n in columns})
-    ratios = settle(fitted.select(*keys.values(), (F.col("fitted") / F.col("mass")).alias("_ratio")))
-    draw = F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(1 << 40)) / float(1 << 40)
-    drawn = marked.join(broadcast_if_small(ratios), [*keys.values()]) \
-        .withColumn("_probability", F.col("_ratio") * size) \
-        .withColumn("_copies", (F.floor("_probability") + (draw < F.col("_probability") % 1).cast("int")).cast("int")) \
-        .filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return reduce(lambda df, c: df.drop(c), [*keys.values(), "_weight", "_ratio", "_copies", "_copy"], drawn)
+    keys = [f"key {i}" for i in range(len(columns))]
+    marked = docs.select(
+        F.struct("*").alias("row"), F.xxhash64(F.lit(seed), id_col, text_col).alias("digest"), weight.alias("weight"),
+        *(F.coalesce(expr.cast("string"), F.lit("unknown")).alias(key) for key, expr in zip(keys, columns.values())))
+    cells = settle(marked.groupBy(*keys).agg(F.sum("weight").alias("mass")))
+    fitted = rake(cells, {key: tempered_shares(cells, key, exponents[name]) for key, name in zip(keys, columns)})
+    ratios = settle(fitted.select(*keys, F.when(F.col("mass") > 0, F.col("fitted") / F.col("mass")).otherwise(1)
+                                  .alias("ratio")))
+    draw = F.pmod("digest", F.lit(1 << 40)) / float(1 << 40)
+    expected = F.col("ratio") * size
+    copies = (F.floor(expected) + (draw < expected % 1).cast("int")).cast("int")
+    return marked.join(broadcast_if_small(ratios), keys).select("row", expected.alias("expected"), copies.alias("copies")) \
+        .filter("copies > 0").select("row", "expected", F.explode(F.sequence(F.lit(1), "copies"))) \
+        .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "_probability"), F.col("expected").alias("_probability"))

@@ -37,7 +37,7 @@ def balanced_mix(docs: DataFrame) -> DataFrame:
     """Documents drawn so that sources, languages and topics are balanced."""
     return mixing.mix_to_targets(
         docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))},
-        FLATTENING, mixing.word_count(F.col("text")))
+        FLATTENING, mixing.token_count(F.col("text")))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

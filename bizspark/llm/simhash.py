@@ -170,7 +170,8 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                max_bits: int = 3) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id,
-    with all its columns.  Rows without an id stay."""
+    with all its columns.  Rows without an id stay, and so do repeated rows of
+    the document that is kept."""
     groups = simhash_groups(docs, id_col, text_col, shingle_words, max_bits)
-    others = settle(groups.filter("component_id != doc_id").select(F.col("doc_id").alias("_other")))
-    return docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
+    others = settle(groups.filter("component_id != doc_id").select("doc_id"))
+    return docs.join(others, docs[id_col] == others["doc_id"], "left_anti")

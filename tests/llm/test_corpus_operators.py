@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -216,8 +217,8 @@ def test_top_k_with_many_rows_of_the_query(spark):
 
 
 def test_extraction_on_held_out_pages(spark):
-    pages = [extraction.leaf_blocks(p) for p in labelled_pages(100, seed=77)]
-    field = extraction.BlockField.fit([extraction.leaf_blocks(p) for p in labelled_pages()])
+    pages = [extraction.leaf_blocks(p, labelled=True) for p in labelled_pages(100, seed=77)]
+    field = extraction.BlockField.fit([extraction.leaf_blocks(p, labelled=True) for p in labelled_pages()])
     blocks = [(b.label, label) for p in pages for b, label in zip(p, field.decode(p))]
     assert sum(a == b for a, b in blocks) / len(blocks) > 0.99
     rows = [(1, "u", "<nav><a href=x>Menu</a></nav><article><h1>Title</h1><p>One &amp;\n two.<script>no</script><p>Three."
@@ -227,6 +228,31 @@ def test_extraction_on_held_out_pages(spark):
     assert got == {1: "Title\nOne & two.\nThree.", 2: "", 3: ""}
 
 
+def test_extraction_of_usual_page_shapes(spark):
+    """Classes of the whole page, a form around it, and attributes named like
+    the labels of the training pages."""
+    page = ("<nav><a href=x>Menu</a></nav><div class=post-content><p>First part, with words.</p><p>Second part.</p></div>"
+            "<form class=search><p>Search here</p></form><div class=sidebar><p>Other posts.</p></div>")
+    shapes = [f"<body>{page}", f'<html class="no-js menu"><body class="has-sidebar single-post comments-open">{page}',
+              f'<body><form method="post" id="form1">{page}</form>',
+              f'<head><script data-main="js/app" src="require.js"></script></head><body><div data-main="x">{page}</div>']
+    rows = list(enumerate(shapes))
+    got = {r.page_id: r.text for r in extraction.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("u"))).collect()}
+    assert got == {i: "First part, with words.\nSecond part." for i, _ in rows}
+
+
+def test_decoding_finds_the_best_labelling():
+    """Compared with the score of every possible labelling."""
+    rng = np.random.default_rng(6)
+    for n in range(1, 9):
+        field = extraction.BlockField({f"<t{i}>": rng.normal() for i in range(n)}, rng.normal(size=(2, 2)))
+        blocks = [extraction.Block("x", 0, frozenset([f"<t{i}>"]), None) for i in range(n)]
+        score = lambda labels: sum(y * field.weights[f"<t{i}>"] for i, y in enumerate(labels)) + sum(
+            field.steps[a, b] for a, b in zip(labels, labels[1:]))
+        assert tuple(field.decode(blocks)) == max(product((0, 1), repeat=n), key=score)
+
+
 def test_text_after_an_open_head():
     for rest in ("<body><p>Shown.", "<p>Shown.", "<b>Shown.</b>", "Shown.", "<script>no</script><div>Shown.</div>"):
         blocks = extraction.leaf_blocks(f"<html><head> <meta charset=utf-8><title>Hidden</title>\n{rest}")
@@ -343,6 +369,42 @@ def test_rare_sources_do_not_shrink_the_mix(spark):
     assert abs(got["rare"] - rare) <= 2 and abs(got["common"] - (3000 - rare)) < 60
 
 
+def test_raking_equals_numpy(spark):
+    rng = np.random.default_rng(5)
+    mass = rng.integers(1, 90, (3, 4)).astype(float)
+    mass[1, 2] = 0
+    want, rows_to, columns_to = mass.copy(), np.array([0.2, 0.5, 0.3]), np.array([0.1, 0.2, 0.3, 0.4])
+    for _ in range(200):
+        want *= (rows_to * mass.sum() / want.sum(axis=1))[:, None]
+        want *= columns_to * mass.sum() / want.sum(axis=0)
+    cells = spark.createDataFrame([(f"a{i}", f"b{j}", float(mass[i, j])) for i in range(3) for j in range(4)],
+                                  "a string, b string, mass double")
+    target = lambda name, shares: spark.createDataFrame([(f"{name}{i}", float(x)) for i, x in enumerate(shares)],
+                                                        "value string, share double")
+    got = mixing.rake(cells, {"a": target("a", rows_to), "b": target("b", columns_to)}, tolerance=1e-9, max_rounds=30)
+    assert {(r.a, r.b): r.fitted for r in got.collect()} == pytest.approx(
+        {(f"a{i}", f"b{j}"): want[i, j] for i in range(3) for j in range(4)}, rel=1e-5)
+
+
+def test_mix_keeps_texts_without_words_and_all_columns(spark):
+    rows = [(i, None if i % 5 == 0 else "some words", "blank" if i % 5 == 0 else "full", i) for i in range(50)]
+    names = "doc_id long, text string, source string, `key 0` long"
+    table = spark.createDataFrame(rows, names).withColumns({c: F.col("key 0") for c in (
+        "_weight", "_copies", "ratio", "row", "weight", "digest", "copies", "expected", "_probability")})
+    drawn = mixing.mix_to_targets(table, {"source": F.col("source")}, {"source": 0.5}, mixing.token_count(F.col("text")))
+    assert sorted(drawn.columns) == sorted(table.columns)
+    got = drawn.collect()
+    assert sorted(r.doc_id for r in got) == list(range(50)) and all(r.ratio == r["key 0"] == r.doc_id for r in got)
+    assert {r._probability for r in got} == {1.0}
+
+
+def test_keep_first_with_clashing_columns(spark):
+    text = prose(30)
+    table = spark.createDataFrame([(1, text, 1), (2, text, 1), (3, prose(30), 2)], "doc_id long, text string, _other long")
+    kept = simhash.keep_first(table.withColumn("component_id", F.lit(1)))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_empty_tables_give_no_rows(spark, docs, empty):
     file = tokenizer_path(WORD)
     folder = new_folder(spark, "tokens")

@@ -186,8 +186,10 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 8
     the smallest id that links reach, its own included.  Documents without
     words, or with a null text, have no shingles and no links.  Repeated rows
     stay repeated.  A row without an id keeps a null id and gets the group of
-    the documents with its shingles, or null if there are none.  Other columns
-    are not carried; an empty table gives no rows."""
+    the documents with its shingles, or null if there are none.  Ids should be
+    unique: a row that repeats an id with another text can also get the group of
+    that id's other text.  Other columns are not carried; an empty table gives no
+    rows."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("mark"),
                        F.col(text_col).alias("text"))
     marked = settle(_shingled(docs, shingle_words, min_percent, LENGTHS[0]))

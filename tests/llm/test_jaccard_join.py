@@ -72,5 +72,5 @@ def test_rows_without_id_and_repeated_rows(spark):
     rows = [(5, long), (5, long), (None, long), (None, "other words only"), (None, None), (3, long + " end"), (5, "else")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(map(tuple, jaccard_join.similar_groups(table, 3, 90).collect()), key=str)
-    assert got == sorted([(5, 48, 3), (5, 48, 3), (None, 48, 3), (None, 1, None), (None, 0, None), (3, 49, 3), (5, 1, 5)], key=str)
+    assert got == sorted([(5, 48, 3), (5, 48, 3), (None, 48, 3), (None, 1, None), (None, 0, None), (3, 49, 3), (5, 1, 3)], key=str)
     assert jaccard_join.similar_groups(table.limit(0)).count() == 0

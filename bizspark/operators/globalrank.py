@@ -12,7 +12,7 @@ and no value is converted, so 64-bit keys keep their order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +104,35 @@ def percent_rank_global(df: DataFrame, value_col: str, out_col: str, ascending:
     return join_on_value(df, table, value_col)
 
 
+def percent_ranks(df: DataFrame, orders: Mapping[str, tuple[str, Callable[[str], Column]]],
+                  buckets: int | None = None) -> DataFrame:
+    """Add percent ranks by several columns, such as ``{"r_rank": ("recency",
+    F.asc)}``; ties share the lowest rank, and a single row has 0.
+
+    The distinct values of all columns, with their counts, are sorted by one
+    range shuffle, column by column.  Ranks return to the rows by value, where
+    adaptive execution broadcasts the columns with few values and splits a value
+    that many rows share."""
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint()
+    n = rows.count()
+    keys = [f"_key{i}" for i in range(len(orders))]
+    # A key is null in the entries of the other columns, where it changes nothing.
+    entries = [F.struct(F.lit(i).alias("_order"), *[F.when(F.lit(i == j), F.col(value)).alias(key)
+                                                    for j, (key, (value, _)) in enumerate(zip(keys, orders.values()))])
+               for i in range(len(orders))]
+    values = rows.select(F.inline(F.array(*entries))).groupBy("_order", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    ranged = _ranged(values, [F.asc("_order"), *[by(key) for key, (_, by) in zip(keys, orders.values())]], buckets)
+    inside = Window.partitionBy(_PART).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_cnt_off") + F.coalesce(F.sum("_cnt").over(inside), F.lit(0)) - F.col("_order") * n
+    ranks = ranged.join(_before(ranged.groupBy(_PART).agg(F.sum("_cnt").alias("_cnt")), "_cnt"), _PART) \
+        .select("_order", *keys, (before / max(n - 1, 1)).alias("_rank")).checkpoint()
+    for i, (name, (value, _)) in enumerate(orders.items()):
+        of_value = ranks.filter(F.col("_order") == i).select(F.col(keys[i]).alias("_value"), F.col("_rank").alias(name))
+        rows = rows.join(of_value, F.col(value).eqNullSafe(F.col("_value")), "left").drop("_value")
+    return rows
+
+
 def cumulative_sum_global(df: DataFrame, value_col: str, weight_col: str, out_col: str,
                           ascending: bool = True, buckets: int | None = None) -> DataFrame:
     """Add ``out_col`` = SUM(weight) OVER (ORDER BY value RANGE UNBOUNDED PRECEDING).

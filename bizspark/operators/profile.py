@@ -1,21 +1,23 @@
 """Data profiling: column overview, summary statistics with exact quantiles,
 text summaries, value counts, equal-width histograms and correlations.
 
-Columns are profiled together in long form (column_name, value) so one job
-covers all of them.  Exact quantiles avoid Spark's ``percentile`` (which
-holds a whole group in one task): values are ranked inside range buckets
-per column, and only the few order statistics needed are looked up.
+One job profiles all columns together.  Exact quantiles avoid Spark's
+``percentile``, which holds all distinct values in one task: sketches and
+exact counts narrow the range in which each wanted value lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BUCKETS = 64
+_SKETCH_ACCURACY = 10_000
 
 
 def long_form(df: DataFrame, columns: Sequence[str], value_type: str = "double",
@@ -59,61 +61,110 @@ def column_statistics(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
-def exact_quantiles(long: DataFrame, qs: Sequence[float], group_col: str = "column_name",
-                    value_col: str = "value", buckets: int = _BUCKETS) -> DataFrame:
-    """Quantiles with linear interpolation between order statistics
-    (position q*(n-1), 0-based) per group: group_col, q, quantile.
+def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float],
+                    gather: int = 10_000) -> dict[str, list[float | None]]:
+    """Quantiles with linear interpolation between order statistics (position
+    q*(n-1), 0-based) of numeric columns: a list in the order of ``qs`` for each.
 
-    Shuffles: values by (group, value), then by (group, bucket); bucket
-    borders and offsets are tables of groups x buckets rows.
+    Every order statistic starts between no bounds.  A sketch of the values
+    between its bounds proposes closer ones, and an exact count then says on
+    which side of them it lies, so the sketch's error never reaches the result.
+    Once at most ``gather`` values are left between the bounds, they are sorted.
+    Each step is one scan without a shuffle of values and keeps about one value
+    in 2,500; ``df`` should therefore be cheap to read again.  Nulls are left
+    out; a column without values has the quantile null.
     """
-    vals = long.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    borders = long.groupBy(group_col).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(value_col, fractions, 10000)))
-        .alias("_b"))
-    vals = vals.join(F.broadcast(borders), group_col) \
-        .withColumn("_bk", F.size(F.filter("_b", lambda b: b < F.col(value_col)))).drop("_b")
-    w_in = Window.partitionBy(group_col, "_bk").orderBy(value_col) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    vals = vals.withColumn("_in", F.coalesce(F.sum("_cnt").over(w_in), F.lit(0)))
-    totals = vals.groupBy(group_col, "_bk").agg(F.sum("_cnt").alias("_bc"))
-    w_off = Window.partitionBy(group_col).orderBy("_bk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0))) \
-        .withColumn("_n", F.sum("_bc").over(Window.partitionBy(group_col)))
-    # Targets: for each group and q the two order statistics around q*(n-1).
-    targets = offsets.select(group_col, "_n").distinct().select(
-        group_col, "_n", F.explode(F.array(*[F.lit(q) for q in qs])).alias("q")) \
-        .withColumn("_pos", F.col("q") * (F.col("_n") - 1)) \
-        .withColumn("_k", F.explode(F.array(F.floor("_pos"), F.ceil("_pos"))))
-    located = targets.join(offsets.select(group_col, "_bk", "_off", "_bc"), group_col) \
-        .filter((F.col("_k") >= F.col("_off")) & (F.col("_k") < F.col("_off") + F.col("_bc")))
-    hits = located.join(vals, [group_col, "_bk"]).filter(
-        (F.col("_k") >= F.col("_off") + F.col("_in")) &
-        (F.col("_k") < F.col("_off") + F.col("_in") + F.col("_cnt")))
-    per_q = hits.groupBy(group_col, "q").agg(
-        F.first("_pos").alias("_pos"),
-        F.min_by(value_col, "_k").alias("_lo"), F.max_by(value_col, "_k").alias("_hi"))
-    frac = F.col("_pos") - F.floor("_pos")
-    return per_q.select(group_col, "q",
-                        (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
+    total = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+    spots = {(c, q): q * (total[c] - 1) for c in columns for q in qs if total[c]}
+    wanted = {(c, k) for (c, _), at in spots.items() for k in (math.floor(at), math.ceil(at))}
+    # (column, position) -> (lower bound, upper bound, values up to the lower one, values between)
+    ranges = {(c, k): (None, None, 0, total[c]) for c, k in wanted}
+    found: dict[tuple[str, int], float] = {}
+    while ranges:
+        shared: dict[tuple, list[int]] = {}
+        for (c, k), r in sorted(ranges.items(), key=lambda item: item[0]):
+            shared.setdefault((c, *r), []).append(k)
+        looks = _scan(df, {key: _look_between(*key, ks, gather) for key, ks in shared.items()})
+        closer = {(key[0], k): seen for key, ks in shared.items() for k, seen in zip(ks, looks[key])}
+        found |= {t: closer[t] for t, r in ranges.items() if r[3] <= gather}
+        ranges = {t: r for t, r in ranges.items() if t not in found}
+        counts = _scan(df, {t: _counts_around(t, r, *closer[t]) for t, r in ranges.items()})
+        for t, (low, high, before, _) in list(ranges.items()):
+            (a, b), (under, at_a, between, at_b, over) = closer[t], counts[t]
+            steps = [(under, (low, a)), (at_a, a), (between, (a, b)), (at_b, b), (over, (b, high))]
+            for size, part in steps:
+                if t[1] < before + size:
+                    break
+                before += size
+            if isinstance(part, tuple):
+                ranges[t] = (*part, before, size)
+            else:
+                found[t] = part
+                del ranges[t]
+
+    def between(c: str, q: float) -> float | None:
+        if not total[c]:
+            return None
+        at = spots[c, q]
+        low, high = found[c, math.floor(at)], found[c, math.ceil(at)]
+        return low if low == high else low + (at - math.floor(at)) * (high - low)
+
+    return {c: [between(c, q) for q in qs] for c in columns}
+
+
+def _scan(df: DataFrame, aggregates: dict) -> dict:
+    """The aggregates' values under the same keys, from one scan."""
+    if not aggregates:
+        return {}
+    return dict(zip(aggregates, df.agg(*[a.alias(f"_{i}") for i, a in enumerate(aggregates.values())]).first()))
+
+
+def _number(value: float) -> str:
+    return f"double('{value!r}')"
+
+
+def _inside(column: str, low: float | None, high: float | None) -> str:
+    """SQL for the column's value where it lies between the bounds."""
+    value = f"double(`{column}`)"
+    tests = [f"{value} {sign} {_number(bound)}" for sign, bound in ((">", low), ("<", high)) if bound is not None]
+    return f"IF({' AND '.join(tests)}, {value}, NULL)" if tests else value
+
+
+def _look_between(column: str, low: float | None, high: float | None, before: int, size: int,
+                  positions: list[int], gather: int) -> Column:
+    """For each position, in ascending order: its value if few are left between
+    the bounds, else two values around it."""
+    inside = _inside(column, low, high)
+    if size <= gather:
+        wanted = ", ".join(str(k - before) for k in positions)
+        return F.expr(f"filter(sort_array(collect_list({inside})), (_, i) -> i IN ({wanted}))")
+    margin = 2 / _SKETCH_ACCURACY
+    shares = [(k - before) / (size - 1) for k in positions]
+    around = ", ".join(_number(min(max(s + side, 0.0), 1.0)) for s in shares for side in (-margin, margin))
+    return F.expr(f"transform(sequence(1, {2 * len(shares) - 1}, 2), i -> slice("
+                  f"percentile_approx({inside}, array({around}), {_SKETCH_ACCURACY}), i, 2))")
+
+
+def _counts_around(target: tuple[str, int], bounds: tuple, a: float, b: float) -> Column:
+    """Values between the bounds: under a, at a, between, at b and over b."""
+    value, a, b = _inside(target[0], *bounds[:2]), _number(a), _number(b)
+    tests = (f"< {a}", f"= {a}", f"BETWEEN {a} AND {b} AND {value} NOT IN ({a}, {b})",
+             f"= {b} AND {a} < {b}", f"> {b}")
+    return F.expr(f"array({', '.join(f'count_if({value} {test})' for test in tests)})")
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max per numeric column."""
-    long = long_form(df, columns)
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    qs = exact_quantiles(long, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
-          for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]])
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(stats, "column_name", "left").join(qs, "column_name", "left").select(
-        "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-        "mean", "std", "min", "p25", "p50", "p75", "max")
+    quantiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    entries = []
+    for c in columns:
+        value = F.col(c).cast("double")
+        entries.append(F.struct(
+            F.lit(c).alias("column_name"), F.count(value).alias("count"), F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
+            *[F.lit(q).cast("double").alias(name) for name, q in zip(("p25", "p50", "p75"), quantiles[c])],
+            F.max(value).alias("max")))
+    return df.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
 def text_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -165,25 +216,50 @@ def histograms(df: DataFrame, columns: Sequence[str], nbins: int = 10) -> DataFr
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair (pairwise complete rows), in
-    long form; one aggregation computes all pairs.  The diagonal is 1 unless
-    the column has fewer than two values or no variance (then null); a pair is
-    null when either column has no variance over the rows they share."""
-    aggs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if i < j:
-                x, y = F.col(a).cast("double"), F.col(b).cast("double")
-                spread = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
-                aggs.append(F.try_divide(F.covar_pop(x, y), spread).alias(f"c_{i}_{j}"))
-        aggs.append(F.stddev_samp(F.col(a).cast("double")).alias(f"s_{i}"))
-    row = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if i == j:
-                val = F.when(F.col(f"s_{i}") > 0, F.lit(1.0))
-            else:
-                val = F.col(f"c_{min(i, j)}_{max(i, j)}")
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    val.cast("double").alias("corr")))
-    return row.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    long form.  The diagonal is 1 unless the column has fewer than two values or
+    no variance (then null); a pair is null when either column has no variance
+    over the rows they share.  NaN counts as no value.
+
+    Each batch of rows gives the sums of all pairs at once, as products of its
+    matrices of values, squares and presence.  Values are taken from their
+    column's mean, so that large values lose no digits."""
+    values = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(f"c{i}")
+                         for i, c in enumerate(columns)])
+    means = [m or 0.0 for m in values.agg(*[F.avg(c) for c in values.columns]).first()]
+    size = len(means)
+
+    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, x, xx, xy = np.zeros((4, size, size))
+        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            rows = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - means
+            present = ~np.isnan(rows)
+            shown, filled = present.astype(float), np.where(present, rows, 0.0)
+            n += shown.T @ shown
+            x += filled.T @ shown
+            xx += (filled ** 2).T @ shown
+            xy += filled.T @ filled
+            for b in range(size):
+                of_b = rows[present[:, b]]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(of_b, axis=0, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(of_b, axis=0, initial=-np.inf))
+        a, b = np.indices((size, size))
+        # Row a, column b describes a over the rows that b shares; transposed, b over those of a.
+        sums = {"a": a, "b": b, "n": n, "x": x, "y": x.T, "xx": xx, "yy": xx.T, "xy": xy,
+                "x_low": low, "x_high": high, "y_low": low.T, "y_high": high.T}
+        yield pa.RecordBatch.from_pydict({name: matrix.ravel() for name, matrix in sums.items()})
+
+    schema = "a long, b long, " + ", ".join(f"{c} double" for c in (
+        "n", "x", "y", "xx", "yy", "xy", "x_low", "x_high", "y_low", "y_high"))
+    total = values.mapInArrow(pair_sums, schema).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")],
+        *[F.min(c).alias(c) for c in ("x_low", "y_low")], *[F.max(c).alias(c) for c in ("x_high", "y_high")])
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    spread = F.sqrt(F.col("xx") - x * x / n) * F.sqrt(F.col("yy") - y * y / n)
+    corr = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.try_divide(F.col("xy") - x * y / n, spread))
+    varied = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    names = F.array(*[F.lit(c) for c in columns])
+    pairs = df.sparkSession.range(size * size).select(F.floor(F.col("id") / size).alias("a"),
+                                                      (F.col("id") % size).alias("b"))
+    return pairs.join(total, ["a", "b"], "left").select(names[F.col("a")].alias("col_a"), names[F.col("b")].alias("col_b"),
+                                                        F.when(varied, corr).alias("corr"))

@@ -1,9 +1,9 @@
 """Recency / frequency / monetary scoring and segmentation.
 
-Percent ranks are global over all scored customers, computed with the
-bucketed ranking of :mod:`bizspark.operators.globalrank` (no single-partition
-window).  Scores map a percent rank to 1-4 and the segment is the first
-pattern that matches the three-digit code.
+Percent ranks are global over all scored customers, computed by
+:mod:`bizspark.operators.globalrank` without a single-partition window.
+Scores map a percent rank to 1-4 and the segment is the first pattern that
+matches the three-digit code.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizspark.functions.tsql import like_brackets
-from bizspark.operators.globalrank import join_on_value, percent_rank_values
-from bizspark.session import ensure_checkpoint_dir
+from bizspark.operators.globalrank import percent_ranks
 
 # Segment rules, in the order they are tried: (pattern on the code r f m, name).
 # Patterns use T-SQL LIKE bracket classes; codes matching none are 'unknown'.
@@ -56,16 +55,10 @@ def rfm_scores(per_entity: DataFrame, recency: str = "recency", frequency: str =
     Recency ranks ascending (most recent first), frequency and monetary
     descending; nulls sort last in descending order.
 
-    The per-entity table is checkpointed once (reliable storage, lineage
-    cut); the three rank tables are computed from it independently and
-    joined back, so the upstream aggregation runs exactly once.
+    One range shuffle ranks all three measures.
     """
-    ensure_checkpoint_dir(per_entity.sparkSession)
-    base = per_entity.checkpoint(eager=True)
-    r = percent_rank_values(base, recency, "r_rank", ascending=True)
-    f = percent_rank_values(base, frequency, "f_rank", ascending=False, nulls_last=True)
-    m = percent_rank_values(base, monetary, "m_rank", ascending=False, nulls_last=True)
-    df = join_on_value(join_on_value(join_on_value(base, r, recency), f, frequency), m, monetary)
+    df = percent_ranks(per_entity, {"r_rank": (recency, F.asc), "f_rank": (frequency, F.desc_nulls_last),
+                                    "m_rank": (monetary, F.desc_nulls_last)})
     df = df.withColumn("r_score", score(F.col("r_rank"))) \
         .withColumn("f_score", score(F.col("f_rank"))) \
         .withColumn("m_score", score(F.col("m_rank")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bizspark.functions.tsql import like_brackets, month_diff, rstrip_ws, strip_ws, \
     week_of_year_sunday
 from bizspark.operators.globalrank import cumulative_sum_global, ordinal_global, \
-    percent_rank_global
+    percent_rank_global, percent_ranks
 from bizspark.operators.integrity import fk_check
 from bizspark.operators.rfm import SEGMENT_RULES, segment
 from bizspark.operators.versions import latest_version
@@ -99,6 +99,21 @@ def test_percent_rank_global_matches_naive(spark, descending, nulls_last):
         assert got[i] == pytest.approx(w)
 
 
+@pytest.mark.parametrize("buckets", [1, 9])
+def test_percent_ranks_of_several_measures_match_naive(spark, buckets):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, 1, 2, 3]), 7.0 if i % 3 else rnd.random(), None) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, a int, b double, c long").repartition(4)
+    got = {r["id"]: r for r in percent_ranks(df, {"ra": ("a", F.asc), "rb": ("b", F.desc_nulls_last), "rc": ("c", F.asc)},
+                                             buckets).collect()}
+    assert len(got) == len(rows) and set(got[0].asDict()) == {"id", "a", "b", "c", "ra", "rb", "rc"}
+    for at, name, descending, nulls_last in ((1, "ra", False, False), (2, "rb", True, True), (3, "rc", False, False)):
+        want = _naive_percent_rank([r[at] for r in rows], descending, nulls_last)
+        assert [got[i][name] for i in range(400)] == pytest.approx(want)
+    assert percent_ranks(df.limit(1), {"r": ("b", F.asc)}).first()["r"] == 0.0
+    assert percent_ranks(df.filter("id < 0"), {"r": ("b", F.asc)}).count() == 0
+
+
 def test_percent_rank_single_row_and_all_null(spark):
     one = spark.createDataFrame([(1, 5)], "id int, v int")
     assert percent_rank_global(one, "v", "r").first()["r"] == 0.0
@@ -160,18 +175,33 @@ def test_fk_check_counts(spark):
             r["parent_duplicate_keys"]) == (6, 3, 2, 1)
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("gather", [3, 10_000])
+def test_exact_quantiles_match_numpy(spark, gather):
     from bizspark.operators.profile import exact_quantiles
     rnd = np.random.default_rng(1)
-    a = rnd.integers(0, 50, 501).astype(float)
-    b = rnd.normal(size=37)
-    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 4.0)]
-    df = spark.createDataFrame(rows, "column_name string, value double")
-    got = {(r[0], r[1]): r[2] for r in exact_quantiles(df, [0.25, 0.5, 0.75], buckets=7)
-           .collect()}
-    for name, arr in [("a", a), ("b", b), ("c", np.array([4.0]))]:
-        for q in [0.25, 0.5, 0.75]:
-            assert got[(name, q)] == pytest.approx(np.quantile(arr, q))
+    columns = {"a": rnd.integers(0, 50, 501).astype(float), "b": rnd.normal(size=37), "c": np.array([4.0]),
+               "d": np.r_[np.full(300, 7.0), rnd.normal(7, 1, 201)], "e": np.array([])}
+    rows = [tuple(float(v[i]) if i < len(v) else None for v in columns.values()) for i in range(501)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(3)
+    qs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = exact_quantiles(df, list(columns), qs, gather)
+    for name, values in columns.items():
+        assert got[name] == (pytest.approx(np.quantile(values, qs)) if len(values) else [None] * 5)
+
+
+def test_exact_quantiles_do_not_rest_on_the_sketch(spark, monkeypatch):
+    """Bounds far from the wanted value only cost further steps."""
+    from bizspark.operators import profile
+    df = spark.range(200).selectExpr("cast(id as double) as v")
+    look = profile._look_between
+
+    def look_badly(column, low, high, before, size, positions, gather):
+        if size <= gather:
+            return look(column, low, high, before, size, positions, gather)
+        least = F.expr(f"min({profile._inside(column, low, high)})")
+        return F.array(*[F.array(least, least + 3) for _ in positions])
+    monkeypatch.setattr(profile, "_look_between", look_badly)
+    assert profile.exact_quantiles(df, ["v"], [0.9], gather=20) == {"v": [pytest.approx(179.1)]}
 
 
 def test_histogram_edges(spark):
@@ -235,6 +265,24 @@ def test_correlation_with_a_constant_column_is_null(spark):
     assert got["a", "c"] == pytest.approx(df.dropna().corr("a", "c"))
 
 
+def test_correlations_over_shared_rows_match_numpy(spark):
+    from bizspark.operators.profile import correlation_matrix
+    rnd = np.random.default_rng(3)
+    x = rnd.normal(size=(400, 4)) * [1, 10, 1e-3, 5] + [0, 1e8, 3, -2]
+    x[:, 3] += x[:, 0]
+    x[rnd.random(x.shape) < 0.2] = np.nan
+    df = spark.createDataFrame([[None if np.isnan(v) else float(v) for v in row] for row in x],
+                               "a double, b double, c double, d double").repartition(5)
+    got = {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(df, list("abcd")).collect()}
+    assert len(got) == 16
+    for i, a in enumerate("abcd"):
+        for j, b in enumerate("abcd"):
+            shared = x[~np.isnan(x[:, i]) & ~np.isnan(x[:, j])]
+            assert got[a, b] == pytest.approx(np.corrcoef(shared[:, i], shared[:, j])[0, 1], abs=1e-9)
+    nothing = correlation_matrix(df.limit(0), ["a", "b"]).collect()
+    assert [r["corr"] for r in nothing] == [None] * 4
+
+
 def test_gender_is_cleaned_of_all_white_space(spark):
     from bizspark.plans.bank import normalise_gender
     df = spark.createDataFrame([("Female\t",), (" male",), ("x",), (None,)], "g string")

@@ -21,20 +21,28 @@ def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
     return joined.select(F.col("other").alias("a"), F.col("least").alias("b"))
 
 
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it is
+    such a neighbour itself: then that neighbour is the smallest of all."""
+    roles = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        pairs.select("b", F.lit(0), F.lit(1)))
+    return roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .filter("up + down > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has a link.
 
     ``edges`` has two columns of ids; the result has ``node`` and ``component``,
     the smallest id of the node's component.  Large-star and small-star steps
-    alternate until nothing changes; the number of rounds grows with the
+    alternate until only stars are left; the number of rounds grows with the
     logarithm of the longest path.  Null ends and loops are ignored; an empty
     table gives an empty result."""
     a, b = edges.columns[:2]
     pairs = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     pairs = settle(pairs.filter(F.col("a") > F.col("b")).filter(
         F.col("b").isNotNull()).distinct())
-    before = None
-    while not pairs.isEmpty():
+    while not _are_stars(pairs):
         both = pairs.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
             pairs.select(F.col("b").alias("node"), F.col("a").alias("other")))
         large = settle(_stars(both, larger_only=True).filter("a > b").distinct())
@@ -42,9 +50,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = _stars(down, larger_only=False).union(
             down.groupBy("node").agg(F.min("other").alias("b")).select(F.col("node"), F.col("b")))
         pairs = settle(small.filter("a > b").distinct())
-        state = pairs.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-                          .alias("digest")).first()
-        if state == before:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bizspark.session import ensure_checkpoint_dir, new_run_id
+from bizspark.session import ensure_checkpoint_dir, new_run_id, settle
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
@@ -32,15 +32,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{new_run_id()}"
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, as a table in the shared
-    checkpoint folder, so that a lost executor costs no recomputation.  Unlike
-    a checkpoint, a table tells Spark its true size for the joins to come."""
-    folder = new_folder(df.sparkSession, "settled")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def open_fs(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and inner path of a URI or a plain path."""
     if path.startswith("file:"):

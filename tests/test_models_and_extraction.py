@@ -54,6 +54,26 @@ def test_knn_exact_with_a_hot_cluster_split_into_blocks(spark, monkeypatch):
     assert got == _brute(x, ids, 4)
 
 
+def test_a_query_visits_only_cells_that_can_hold_its_neighbours():
+    from bizspark.operators.knn import Cells
+    x = np.random.default_rng(3).normal(size=(4000, 3))
+    cells = Cells(x, 64)
+    d = ((x[:200, None] - x[None]) ** 2).sum(-1)
+    nearest = np.argsort(d, axis=1)[:, :6]
+    near = cells.near(x[:200], np.sort(d, axis=1)[:, 5])
+    assert len(cells.low) == 64 and near[np.arange(200)[:, None], cells.of(x)[nearest]].all()
+    assert near.sum(axis=1).mean() < 16
+
+
+def test_knn_leaves_out_rows_without_a_distance(spark, monkeypatch):
+    from bizspark.operators import knn as knn_module
+    monkeypatch.setattr(knn_module, "BLOCK", 16)
+    x = np.random.default_rng(8).normal(size=(60, 3))
+    pts = _points(spark, np.vstack([x, [[np.nan, 0.0, 0.0], [np.inf, 0.0, 0.0]]]))
+    got = {r["id"]: [e["nid"] for e in r["neighbours"]] for r in knn(pts, pts, 4, 3).collect()}
+    assert got == _brute(x, list(range(60)), 4) | {60: [], 61: []}
+
+
 def test_knn_with_fewer_points_than_k(spark):
     pts = _points(spark, np.array([[0.0, 0.0], [1.0, 0.0]]))
     got = {r["id"]: [e["nid"] for e in r["neighbours"]] for r in knn(pts, pts, 5, 2).collect()}

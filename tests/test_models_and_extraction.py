@@ -127,6 +127,16 @@ def test_embedding_knn_approx_recall(spark, folder):
     assert recall >= 0.9
 
 
+def test_embedding_searches_over_several_cells(spark, sf001, monkeypatch):
+    from bizspark.operators import knn as knn_module
+    from bizspark.plans import embeddings as E
+    monkeypatch.setattr(knn_module, "BLOCK", 64)
+    ids, x, _ = _embedding_points(spark, sf001)
+    want = _brute_all(ids, x, 5)
+    exact = {r["vec_id"]: list(r["neighbours"]) for r in E.embedding_knn_exact(spark, sf001).collect()}
+    assert exact == want
+
+
 def test_majority_label_ties_and_nulls(spark):
     df = spark.createDataFrame([([1, 2, 2, 1, None],), ([None, None],), ([3, 3, 1],)],
                                "l array<int>")

@@ -135,6 +135,8 @@ def test_embedding_searches_over_several_cells(spark, sf001, monkeypatch):
     want = _brute_all(ids, x, 5)
     exact = {r["vec_id"]: list(r["neighbours"]) for r in E.embedding_knn_exact(spark, sf001).collect()}
     assert exact == want
+    near = {r["vec_id"]: r["neighbours"] for r in E.embedding_knn_approx(spark, sf001).collect()}
+    assert np.mean([len(set(near[i]) & set(want[i])) / 5 for i in want]) >= 0.9
 
 
 def test_majority_label_ties_and_nulls(spark):

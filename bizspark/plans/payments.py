@@ -94,40 +94,36 @@ RANGE_START = _dt.datetime(2019, 1, 1)
 RANGE_END = _dt.datetime(2021, 1, 1)
 
 
+#: Rows of the feed in one task that looks for copies, which bounds its memory.
+AUDIT_ROWS = 250_000
+
+
 def _audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = feed(spark, source_dir)
-    # Collapse verbatim copies first (map-side), then weight every check by
-    # the copy count: one shuffle over the feed, the rest on smaller data.
-    rows = raw.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     known = scenarios(spark, source_dir).select("scenario_id", F.lit(True).alias("_known"))
-    rows = rows.join(known, "scenario_id", "left")
-    per_id = rows.groupBy("transaction_id").agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("full_rows"),
-        F.count_distinct("loaded_at").alias("versions"),
-        *[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)).alias(f"null_{c}")
-          for c in FEED_COLUMNS],
-        F.sum(F.when(F.col("scenario_id").isNotNull() & F.col("_known").isNull(), F.col("_n"))
-              .otherwise(0)).alias("unknown_scenario"),
-        F.sum(F.when(~F.col("status_id").isin(VALID_STATUS), F.col("_n"))
-              .otherwise(0)).alias("bad_status"),
-        F.sum(F.when(F.col("charged_amount") < 0, F.col("_n")).otherwise(0))
-        .alias("negative_amount"),
-        F.sum(F.when(F.col("loaded_at") > F.col("transaction_time") + F.expr("INTERVAL 1 DAY"),
-                     F.col("_n")).otherwise(0)).alias("late_rows"),
-        F.sum(F.when((F.col("transaction_time") < F.lit(RANGE_START)) |
-                     (F.col("transaction_time") >= F.lit(RANGE_END)), F.col("_n"))
-              .otherwise(0)).alias("time_out_of_range"),
-    )
-    checks = ["null_" + c for c in FEED_COLUMNS] + [
-        "unknown_scenario", "bad_status", "negative_amount", "late_rows", "time_out_of_range"]
-    totals = per_id.agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_transactions"),
-        (F.sum("rows") - F.sum("full_rows")).alias("replayed_rows"),
-        (F.sum("versions") - F.count(F.lit(1))).alias("superseded_versions"),
-        *[F.sum(c).alias(c) for c in checks])
-    names = ["rows", "distinct_transactions", "replayed_rows", "superseded_versions", *checks]
-    totals = totals.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in names])
-    return totals.unpivot([], names, "check", "value")
+    conditions = {f"null_{c}": F.col(c).isNull() for c in FEED_COLUMNS} | {
+        "unknown_scenario": F.col("scenario_id").isNotNull() & F.col("_known").isNull(),
+        "bad_status": ~F.col("status_id").isin(VALID_STATUS),
+        "negative_amount": F.col("charged_amount") < 0,
+        "late_rows": F.col("loaded_at") > F.col("transaction_time") + F.expr("INTERVAL 1 DAY"),
+        "time_out_of_range": (F.col("transaction_time") < F.lit(RANGE_START)) |
+                             (F.col("transaction_time") >= F.lit(RANGE_END))}
+    # Checks of single rows need no groups, so no task holds rows for them.
+    checks = raw.join(known, "scenario_id", "left").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in conditions.items()])
+    # One shuffle by transaction serves all three groupings, in as many parts as
+    # the feed needs.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-raw.count() // AUDIT_ROWS))
+    distinct = raw.select(*FEED_COLUMNS).repartition(parts, "transaction_id").distinct() \
+        .groupBy("transaction_id", "loaded_at").agg(F.count(F.lit(1)).alias("full_rows")) \
+        .groupBy("transaction_id").agg(F.count("loaded_at").alias("versions"), F.sum("full_rows").alias("full_rows")) \
+        .agg(F.count(F.lit(1)).alias("distinct_transactions"), F.coalesce(F.sum("versions"), F.lit(0)).alias("versions"),
+             F.coalesce(F.sum("full_rows"), F.lit(0)).alias("full_rows"))
+    totals = checks.crossJoin(distinct) \
+        .withColumn("replayed_rows", F.col("rows") - F.col("full_rows")) \
+        .withColumn("superseded_versions", F.col("versions") - F.col("distinct_transactions"))
+    names = ["rows", "distinct_transactions", "replayed_rows", "superseded_versions", *conditions]
+    return totals.select(*names).unpivot([], names, "check", "value")
 
 
 def feed_audit_job(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:

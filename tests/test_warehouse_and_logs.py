@@ -101,3 +101,12 @@ def test_unknown_declarations_do_not_end_a_page(odd):
     cells = list(table_cells(1, f"<table><tbody><tr><td>1</td>{odd}<td>2</td></tr></tbody></table>"))
     assert [c[-3] for c in cells] == ["1", "2"]
     assert [n.tag for n in parse(f"<a class=card>{odd}<b>x</b></a>").iter()] == ["#root", "a", "b"]
+
+
+def test_audit_deals_a_large_feed_over_more_tasks(spark, sf0001, monkeypatch):
+    want = {tuple(r) for r in payments._audit_counts(spark, sf0001).collect()}
+    monkeypatch.setattr(payments, "AUDIT_ROWS", 100)
+    counts = payments._audit_counts(spark, sf0001)
+    parts = -(-dict(want)["rows"] // 100)
+    assert parts > 8 and "hashpartitioning(transaction_id#" in (plan := counts._jdf.queryExecution().toString())
+    assert f", {parts})" in plan and {tuple(r) for r in counts.collect()} == want

@@ -139,6 +139,23 @@ def test_embedding_searches_over_several_cells(spark, sf001, monkeypatch):
     assert np.mean([len(set(near[i]) & set(want[i])) / 5 for i in want]) >= 0.9
 
 
+def test_wide_vectors_visit_few_large_cells(spark, monkeypatch):
+    from bizspark.operators import knn as knn_module
+    made = []
+
+    class Recorded(knn_module.Cells):
+        def __init__(self, sample, wanted):
+            super().__init__(sample, wanted)
+            made.append(len(self.low))
+    monkeypatch.setattr(knn_module, "Cells", Recorded)
+    monkeypatch.setattr(knn_module, "BLOCK", 16)
+    x = np.random.default_rng(5).normal(size=(512, 40)).astype(np.float32)
+    pts = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<float>")
+    got = {r["id"]: [e["nid"] for e in r["neighbours"]] for r in knn(pts, pts, 4, 40).collect()}
+    assert got == _brute_all(np.arange(512), x.astype(float), 4)
+    assert made == [8]
+
+
 def test_majority_label_ties_and_nulls(spark):
     df = spark.createDataFrame([([1, 2, 2, 1, None],), ([None, None],), ([3, 3, 1],)],
                                "l array<int>")

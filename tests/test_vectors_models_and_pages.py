@@ -136,6 +136,21 @@ def test_votes_of_the_nearest_customers(study):
     assert (got["prediction"] == (got["votes_churn"] >= 3)).all()
 
 
+def test_deep_trees_remember_the_node_of_each_row(study):
+    assert churn._tree(study, "gini").getCacheNodeIds()
+
+
+def test_kernel_features_are_not_stored(spark, study):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    parent = os.path.dirname(folder.rstrip("/"))
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(parent) for name in names)
+    before = stored()
+    churn._svc_predictions(study).collect()
+    assert stored() - before < study.n_train() * churn.RFF_DIM * 8 / 2
+
+
 def test_model_comparison_separates_churners(spark, sf001):
     got = churn.churn_model_comparison(spark, sf001).toPandas().set_index("model")
     assert set(got.index) == {"logistic_regression", "decision_tree", "random_forest", "knn", "svc_rbf"}

@@ -9,8 +9,11 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from bizspark.operators import trees
 from bizspark.plans import bank, churn, embeddings, web
 
 
@@ -195,3 +198,27 @@ def test_books_are_typed_and_long_names_set_aside(spark, scratch_dir):
     src, out = _crawl(spark, scratch_dir, "bookshop", html), os.path.join(scratch_dir, "out")
     got = {r["product_name"]: tuple(r)[3:] for r in web.book_listing_etl_job(spark, src, out).collect()}
     assert got == {"Full": (1740000, 31, 91, 1000), "Bare": (0, 0, 0, 0)}
+
+
+def test_branches_complete_a_tree_as_one_fit_does(spark, scratch_dir, monkeypatch):
+    rng = np.random.default_rng(4)
+    # Amounts with many values, of which one is frequent, need bins.
+    amounts = np.where(rng.random(4000) < 0.4, 50.0, rng.uniform(0, 100, 4000))
+    x = np.column_stack([rng.integers(0, 40, 4000), rng.integers(0, 3, 4000), amounts]).astype(float)
+    label = (rng.random(4000) < 0.2 + 0.5 * (x[:, 0] > 20) * (x[:, 1] > 0)).astype(float)
+    rows = spark.createDataFrame([(i, v.tolist(), y) for i, (v, y) in enumerate(zip(x, label.tolist()))],
+                                 "id long, x array<double>, label double").withColumn("fv", array_to_vector("x")).cache()
+    for impurity in ("gini", "entropy"):
+        learner = DecisionTreeClassifier(featuresCol="fv", labelCol="label", impurity=impurity, maxDepth=30, maxBins=64, seed=1)
+        whole = trees.fit_tree(learner, rows)
+        with monkeypatch.context() as few:
+            few.setattr(trees, "BRANCH", 1500)
+            few.setattr(trees, "UPPER", 2)
+            branched = trees.fit_tree(learner, rows)
+        assert whole.numNodes > 500 > branched.upper.numNodes
+        branched.save(f"{scratch_dir}/{impurity}")
+        saved = trees.BranchedTree.load(spark, f"{scratch_dir}/{impurity}")
+        want, got, again = ({r["id"]: r["probability"][1] for r in model.transform(rows).select("id", "probability").collect()}
+                            for model in (whole, branched, saved))
+        assert got == again and got.keys() == want.keys()
+        assert np.mean([abs(got[i] - want[i]) < 1e-9 for i in want]) > 0.99
